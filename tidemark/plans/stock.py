@@ -235,3 +235,23 @@ def catch_up_state(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     base = history_rows(inputs, as_of).checkpoint(eager=True)
     staged = stage_batches(inputs, pending, principal, as_of)
     return catch_up_fold(base, staged)
+
+
+_FOLDS: dict[tuple, BatchFold] = {}
+
+
+def shared_catch_up(spark: SparkSession, root: str, cut_after_batch: int | None = None) -> BatchFold:
+    """:func:`catch_up_state` memoized per Spark application and input root, so
+    several reports in one session share one checkpointed fold."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), cut_after_batch)
+    if key not in _FOLDS:
+        _FOLDS[key] = catch_up_state(spark, root, cut_after_batch=cut_after_batch)
+    return _FOLDS[key]
+
+
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The caught-up fact, checkpointed once per application and input root."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), "fact")
+    if key not in _FOLDS:
+        _FOLDS[key] = shared_catch_up(spark, root).fact.checkpoint(eager=True)
+    return _FOLDS[key]
