@@ -390,3 +390,178 @@ def feed_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
     """The latest accepted feed row per batch and cleaned key, with its group size."""
     return feed_latest(_inputs(spark, root).feed)
 
+
+
+# ---- reference SQL (DuckDB), the same results stated independently -------------------
+_SITE = "coalesce(lpad(DC_IDENTIFIER, 4, '0'), 'Not Applicable')"
+_ITEM = "CASE WHEN SKU IS NULL OR ltrim(SKU, '0') = '' THEN 'Not Applicable' ELSE SKU END"
+_ACCEPTED = "coalesce(DQ_VALIDATION_FLAG IN ('Yes', 'Warn'), false)"
+
+DUPLICATE_FEED_ROWS_SQL = """
+SELECT BATCH_ID, SOURCE_FILEDATE, DC_IDENTIFIER, IDX, SKU, STATUS, count(*) AS COPIES
+FROM stock_feed
+GROUP BY ALL
+HAVING count(*) >= 2
+""".replace("GROUP BY ALL", "GROUP BY " + ", ".join(
+    ["BATCH_ID", "SOURCE_FILEDATE", "DC_IDENTIFIER", "IDX", "SKU", "STATUS", "PARENTNAME", "PARENTTYPE", "QTY",
+     "ORIGQTY", "PICKQTY", "ALLOCQTY", "LASTPICKTIME", "FLAGS", "LOCKCODE", "ASN", "PO", "MERCHGROUP", "MERCHTYPE",
+     "CASEWEIGHT", "CASEHEIGHT", "CASEWIDTH", "CASELENGTH", "EXPIRATIONDATE", "UPDATETIME", "SOURCE_SYSTEMNAME",
+     "DQ_VALIDATION_FLAG", "INGEST_DATE"]))
+
+QUALITY_GATE_REPORT_SQL = f"""
+SELECT BATCH_ID, DQ_VALIDATION_FLAG AS FLAG, {_ACCEPTED} AS ACCEPTED, count(*) AS ROWS
+FROM stock_feed GROUP BY 1, 2
+"""
+
+BATCH_LATENCY_REPORT_SQL = """
+WITH per AS (
+  SELECT BATCH_ID, SOURCE_FILEDATE, count(*) AS ROWS, min(INGEST_DATE) AS FIRST_INGEST,
+         max(INGEST_DATE) AS LAST_INGEST
+  FROM stock_feed GROUP BY 1, 2),
+logged AS (SELECT DISTINCT BATCH_ID, DATA_DATETIME FROM process_log WHERE PROCESS = 'stock_feed')
+SELECT p.BATCH_ID, p.SOURCE_FILEDATE, p.ROWS, p.FIRST_INGEST, p.LAST_INGEST,
+       CAST(trunc(epoch_us(p.LAST_INGEST - p.SOURCE_FILEDATE) / 1000000.0) AS BIGINT) AS LAG_SECONDS,
+       l.BATCH_ID IS NOT NULL AS LOGGED
+FROM per p LEFT JOIN logged l ON p.BATCH_ID = l.BATCH_ID AND p.SOURCE_FILEDATE = l.DATA_DATETIME
+"""
+
+DAILY_FEED_VOLUME_BY_SITE_SQL = f"""
+SELECT {_SITE} AS DISTRIBUTION_CENTER_ID, CAST(SOURCE_FILEDATE AS DATE) AS DAY, count(*) AS ROWS,
+       count(*) FILTER (WHERE {_ACCEPTED}) AS ACCEPTED, count(DISTINCT IDX) AS RECORDS
+FROM stock_feed GROUP BY 1, 2
+"""
+
+KEY_CLEANING_AUDIT_SQL = """
+WITH parts AS (
+  SELECT 'feed' AS SOURCE, 'site' AS KEY_PART, DC_IDENTIFIER AS RAW_VALUE FROM stock_feed
+  UNION ALL SELECT 'feed', 'item', SKU FROM stock_feed
+  UNION ALL SELECT 'feed', 'status', STATUS FROM stock_feed
+  UNION ALL SELECT 'legacy', 'site', ZDC_ID FROM stock_legacy
+  UNION ALL SELECT 'legacy', 'item', ZSKU FROM stock_legacy
+  UNION ALL SELECT 'legacy', 'status', ZSTATUS FROM stock_legacy)
+SELECT SOURCE, KEY_PART, RAW_VALUE,
+       CASE WHEN KEY_PART = 'site' THEN coalesce(lpad(RAW_VALUE, 4, '0'), 'Not Applicable')
+            WHEN RAW_VALUE IS NULL OR ltrim(RAW_VALUE, '0') = '' THEN 'Not Applicable'
+            ELSE RAW_VALUE END AS CLEANED,
+       count(*) AS ROWS
+FROM parts GROUP BY 1, 2, 3, 4
+"""
+
+UNLOGGED_FEED_ROWS_SQL = """
+WITH per AS (SELECT BATCH_ID, SOURCE_FILEDATE, count(*) AS ROWS FROM stock_feed GROUP BY 1, 2),
+log AS (SELECT * FROM process_log WHERE PROCESS = 'stock_feed')
+SELECT p.BATCH_ID, p.SOURCE_FILEDATE, p.ROWS,
+       (SELECT min(DATA_DATETIME) FROM log WHERE log.BATCH_ID = p.BATCH_ID) AS LOGGED_AT_DATETIME
+FROM per p
+WHERE NOT EXISTS (SELECT 1 FROM log WHERE log.BATCH_ID = p.BATCH_ID AND log.DATA_DATETIME = p.SOURCE_FILEDATE)
+"""
+
+SITE_LOOKUP_MISSES_SQL = f"""
+WITH rows AS (
+  SELECT {_SITE} AS SITE_ID, UPDATETIME FROM stock_feed
+  WHERE DQ_VALIDATION_FLAG IN ('Yes', 'Warn') AND CAST(UPDATETIME AS DATE) >= DATE '2020-01-01')
+SELECT SITE_ID, count(*) AS MISSED_ROWS, min(UPDATETIME) AS FIRST_MISS, max(UPDATETIME) AS LAST_MISS
+FROM rows r
+WHERE NOT EXISTS (SELECT 1 FROM site_dim d WHERE d.SITE_ID = r.SITE_ID
+                  AND r.UPDATETIME BETWEEN d.RECORD_EFF_START_DTTM AND d.RECORD_EFF_END_DTTM)
+GROUP BY 1
+"""
+
+ITEM_LOOKUP_MISSES_SQL = f"""
+WITH rows AS (
+  SELECT {_ITEM} AS ITEM_ID, UPDATETIME FROM stock_feed
+  WHERE DQ_VALIDATION_FLAG IN ('Yes', 'Warn') AND CAST(UPDATETIME AS DATE) >= DATE '2020-01-01')
+SELECT ITEM_ID, count(*) AS MISSED_ROWS, min(UPDATETIME) AS FIRST_MISS, max(UPDATETIME) AS LAST_MISS
+FROM rows r
+WHERE ITEM_ID = 'Not Applicable'
+   OR NOT EXISTS (SELECT 1 FROM item_dim d WHERE d.ITEM_ID = r.ITEM_ID
+                  AND r.UPDATETIME BETWEEN d.RECORD_EFF_START_DTTM AND d.RECORD_EFF_END_DTTM)
+GROUP BY 1
+"""
+
+DIMENSION_VERSION_OVERLAPS_SQL = """
+WITH v AS (
+  SELECT 'site' AS DIM, SITE_ID AS ID, SITE_SK AS SK, RECORD_EFF_START_DTTM AS LO, RECORD_EFF_END_DTTM AS HI FROM site_dim
+  UNION ALL
+  SELECT 'item', ITEM_ID, ITEM_SK, RECORD_EFF_START_DTTM, RECORD_EFF_END_DTTM FROM item_dim)
+SELECT a.DIM, a.ID, a.SK AS SK_A, b.SK AS SK_B, greatest(a.LO, b.LO) AS OVERLAP_START,
+       least(a.HI, b.HI) AS OVERLAP_END
+FROM v a JOIN v b ON a.DIM = b.DIM AND a.ID = b.ID AND a.SK < b.SK
+WHERE a.LO IS NOT NULL AND a.HI IS NOT NULL AND b.LO IS NOT NULL AND b.HI IS NOT NULL
+  AND a.LO <= b.HI AND b.LO <= a.HI
+"""
+
+_VALID = "(regexp_matches({c}, '^[0-9]{{8}}$') AND try_strptime({c}, '%Y%m%d') IS NOT NULL)"
+
+LEGACY_DATE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS COLUMN_NAME,
+       CASE WHEN {c} IS NULL THEN 'null' WHEN ltrim({c}, '0') = '' THEN 'blank'
+            WHEN {_VALID.format(c=c)} THEN 'valid' ELSE 'malformed' END AS CLASS, count(*) AS ROWS
+FROM stock_legacy GROUP BY 1, 2"""
+    for c in LEGACY_DATE_COLUMNS
+)
+
+LEGACY_DEDUP_WINNERS_SQL = f"""
+WITH c AS (
+  SELECT coalesce(lpad(ZDC_ID, 4, '0'), 'Not Applicable') AS DISTRIBUTION_CENTER_ID,
+         coalesce(CAST(ZIDX AS BIGINT), -1) AS STOCK_SEQUENCE_NUM,
+         CASE WHEN ZSKU IS NULL OR ltrim(ZSKU, '0') = '' THEN 'Not Applicable' ELSE ZSKU END AS ITEM_ID,
+         CASE WHEN ZSTATUS IS NULL OR ltrim(ZSTATUS, '0') = '' THEN 'Not Applicable' ELSE ZSTATUS END AS STOCK_STATUS,
+         s.STATUS_CODE, CAST(strptime(ZUPDTIME, '%Y%m%d') AS DATE) AS UPDATED_DAY
+  FROM stock_legacy l JOIN status_rank s ON l.ZSTATUS = s.STATUS
+  WHERE ZUPDTIME IS NOT NULL AND ltrim(ZUPDTIME, '0') <> '' AND {_VALID.format(c='ZUPDTIME')}
+    AND CAST(strptime(ZUPDTIME, '%Y%m%d') AS DATE) >= DATE '2020-01-01'),
+r AS (SELECT *, count(*) OVER (PARTITION BY DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS)
+                AS CANDIDATES,
+             rank() OVER (PARTITION BY DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS
+                          ORDER BY STATUS_CODE DESC, UPDATED_DAY DESC) AS RNK
+      FROM c)
+SELECT DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS, STATUS_CODE, UPDATED_DAY,
+       CANDIDATES, count(*) AS TIED
+FROM r WHERE RNK = 1 GROUP BY ALL
+"""
+
+FEED_DEDUP_LATEST_SQL = f"""
+WITH g AS (
+  SELECT BATCH_ID, SOURCE_FILEDATE, INGEST_DATE, {_SITE} AS DISTRIBUTION_CENTER_ID,
+         coalesce(IDX, -1) AS STOCK_SEQUENCE_NUM, {_ITEM} AS ITEM_ID,
+         CASE WHEN STATUS IS NULL OR ltrim(STATUS, '0') = '' THEN 'Not Applicable' ELSE STATUS END AS STOCK_STATUS
+  FROM stock_feed
+  WHERE DQ_VALIDATION_FLAG IN ('Yes', 'Warn') AND CAST(UPDATETIME AS DATE) >= DATE '2020-01-01'),
+r AS (SELECT *, row_number() OVER w AS RN, count(*) OVER (PARTITION BY BATCH_ID, DISTRIBUTION_CENTER_ID,
+             STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS) AS ROWS_IN_GROUP
+      FROM g WINDOW w AS (PARTITION BY BATCH_ID, DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS
+                          ORDER BY SOURCE_FILEDATE DESC NULLS LAST, INGEST_DATE DESC NULLS LAST))
+SELECT BATCH_ID, SOURCE_FILEDATE, DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS, ROWS_IN_GROUP
+FROM r WHERE RN = 1
+"""
+
+RETENTION_REJECTS_SQL = f"""
+WITH f AS (
+  SELECT 'feed' AS SOURCE,
+         CASE WHEN UPDATETIME IS NULL THEN 'null' WHEN CAST(UPDATETIME AS DATE) < DATE '2020-01-01' THEN 'old' END
+           AS REASON,
+         year(UPDATETIME) AS Y
+  FROM stock_feed WHERE DQ_VALIDATION_FLAG IN ('Yes', 'Warn')),
+l AS (
+  SELECT 'legacy' AS SOURCE,
+         CASE WHEN ZUPDTIME IS NULL OR ltrim(ZUPDTIME, '0') = '' THEN 'blank'
+              WHEN NOT {_VALID.format(c='ZUPDTIME')} THEN 'malformed'
+              WHEN CAST(strptime(ZUPDTIME, '%Y%m%d') AS DATE) < DATE '2020-01-01' THEN 'old' END AS REASON,
+         CASE WHEN {_VALID.format(c='ZUPDTIME')} THEN year(strptime(ZUPDTIME, '%Y%m%d')) END AS Y
+  FROM stock_legacy)
+SELECT SOURCE, REASON, CAST(CASE WHEN REASON = 'old' THEN Y END AS INTEGER) AS YEAR, count(*) AS ROWS
+FROM (SELECT * FROM f UNION ALL SELECT * FROM l) WHERE REASON IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STATUS_TRANSITION_MATRIX_SQL = f"""
+WITH r AS (
+  SELECT {_SITE} AS S, IDX, {_ITEM} AS I,
+         CASE WHEN STATUS IS NULL OR ltrim(STATUS, '0') = '' THEN 'Not Applicable' ELSE STATUS END AS ST,
+         BATCH_ID, SOURCE_FILEDATE, UPDATETIME
+  FROM stock_feed WHERE DQ_VALIDATION_FLAG IN ('Yes', 'Warn') AND IDX IS NOT NULL),
+l AS (SELECT ST, lag(ST) OVER (PARTITION BY S, IDX, I ORDER BY BATCH_ID, SOURCE_FILEDATE,
+                                UPDATETIME NULLS FIRST, ST) AS PREV FROM r)
+SELECT PREV AS FROM_STATUS, ST AS TO_STATUS, count(*) AS TRANSITIONS
+FROM l WHERE PREV IS NOT NULL AND PREV <> ST GROUP BY 1, 2
+"""

@@ -186,3 +186,34 @@ def watermark_status(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("PENDING"), F.lit(0)).cast("long").alias("PENDING"),
     )
 
+
+
+# ---- reference SQL (DuckDB) for the control-table jobs -------------------------------
+PENDING_BATCHES_SQL = """
+WITH up AS (SELECT min(string_split(DEPENDENT_TABLE_NAME, ',')[1]) AS U FROM process_deps
+            WHERE TABLE_NAME = 'stock_fact'),
+wm AS (SELECT coalesce((SELECT max(BATCH_ID) FROM process_log WHERE PROCESS = 'stock_fact'),
+                       (SELECT min(BATCH_ID) - 1 FROM process_log, up WHERE PROCESS = up.U)) AS W),
+pairs AS (SELECT DISTINCT l.BATCH_ID, l.DATA_DATETIME FROM process_log l, up, wm
+          WHERE l.PROCESS = up.U AND l.BATCH_ID > wm.W)
+SELECT up.U AS UPSTREAM, wm.W AS WATERMARK, p.BATCH_ID, p.DATA_DATETIME,
+       CAST(row_number() OVER (ORDER BY p.BATCH_ID, p.DATA_DATETIME) AS INTEGER) AS APPLY_ORDER
+FROM pairs p, up, wm
+"""
+
+DEPENDENCY_LIST_SQL = """
+SELECT TABLE_NAME, CAST(u.pos AS INTEGER) AS POSITION, u.name AS UPSTREAM, u.pos = 1 AS IS_FIRST
+FROM process_deps,
+     LATERAL (SELECT unnest(string_split(DEPENDENT_TABLE_NAME, ',')) AS name,
+                     unnest(range(1, len(string_split(DEPENDENT_TABLE_NAME, ',')) + 1)) AS pos) u
+"""
+
+WATERMARK_STATUS_SQL = """
+WITH per AS (SELECT PROCESS, max(BATCH_ID) AS HIGH_WATERMARK, count(DISTINCT BATCH_ID) AS LOGGED_BATCHES
+             FROM process_log GROUP BY 1),
+up AS (SELECT TABLE_NAME, min(string_split(DEPENDENT_TABLE_NAME, ',')[1]) AS UPSTREAM FROM process_deps GROUP BY 1),
+pairs AS (SELECT DISTINCT PROCESS, BATCH_ID, DATA_DATETIME FROM process_log)
+SELECT p.PROCESS, p.HIGH_WATERMARK, p.LOGGED_BATCHES, u.UPSTREAM,
+       (SELECT count(*) FROM pairs q WHERE q.PROCESS = u.UPSTREAM AND q.BATCH_ID > p.HIGH_WATERMARK) AS PENDING
+FROM per p LEFT JOIN up u ON u.TABLE_NAME = p.PROCESS
+"""
