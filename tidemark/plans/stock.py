@@ -185,16 +185,20 @@ class StockPipeline:
         self._write_touched(fold)
 
     def _write_touched(self, fold: BatchFold) -> None:
-        days = [
-            r[0]
-            for r in fold.touched.where("_CHANGED")
-            .select(F.to_date(F.col(STOCK_FACT.partition_source)))
-            .distinct()
-            .collect()
-        ]
+        """Rewrite only the partition days holding an inserted or overwritten row.
+
+        The new state of the staged keys is checkpointed once; the rest of each
+        touched day comes from a partition-pruned scan of the stored table.
+        """
+        day = F.to_date(F.col(STOCK_FACT.partition_source))
+        touched = fold.touched.checkpoint(eager=True)
+        days = [r[0] for r in touched.where("_CHANGED").select(day).distinct().collect()]
         if not days:
             return
-        new_days = fold.fact.where(F.to_date(F.col(STOCK_FACT.partition_source)).isin(days))
+        part = STOCK_FACT.partition_col
+        stored = self.fact.read(with_partition=True).where(F.col(part).isin(days)).select(*STOCK_FACT.names)
+        untouched = stored.join(fold.staged_keys, STOCK_FACT.keys, "left_anti")
+        new_days = untouched.unionByName(touched.where(day.isin(days)).select(*STOCK_FACT.names))
         self.fact.overwrite_partitions(enforce_not_null(new_days, STOCK_FACT.required))
 
     def pending(self) -> DataFrame:

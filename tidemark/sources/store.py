@@ -1,10 +1,11 @@
 """Parquet table store for the fact, the process log and the count tables.
 
 Tables are plain Parquet folders. The fact is partitioned by the day of its
-partition-source column. Every replacement is staged first: the new content is
-fully written to a staging folder, and only then copied over the live table, so
-a failed load never leaves the live table half-built, and the staged copy
-survives executor loss until the copy succeeds.
+partition-source column and kept in versions: a full replacement writes a new
+version folder and switches readers to it only after every file is written,
+so a failed load never leaves the live table half-built. Partition rewrites go
+through Spark's dynamic partition overwrite, which stages the new files and
+swaps only the touched day folders.
 
 Folders live under a :class:`Workspace`, which is rooted in the session's
 ``spark.checkpoint.dir`` (a folder the whole cluster shares).
@@ -75,6 +76,7 @@ def write_partitioned(df: DataFrame, path: str, part_col: str, salt_cols: list[s
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy(part_col)
         .parquet(path)
     )
@@ -100,6 +102,7 @@ class FactStore:
         self.spec = spec
         self.workspace = workspace
         self.versions = LogTable(spark, f"{self.path}/_versions", VERSIONS)
+        self._scan: tuple[str, DataFrame] | None = None
 
     @property
     def part_col(self) -> str:
@@ -127,15 +130,21 @@ class FactStore:
         return self.current_path() is not None
 
     def read(self, with_partition: bool = False) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            df = self.spark.createDataFrame([], self._schema())
-        else:
-            df = self.spark.read.schema(self._schema()).parquet(path)
+        """The current version. The scan (and its file listing) is reused until
+        the next write through this store."""
+        if self._scan is None:
+            path = self.current_path()
+            if path is None:
+                df = self.spark.createDataFrame([], self._schema())
+            else:
+                df = self.spark.read.schema(self._schema()).parquet(path)
+            self._scan = (path, df)
+        df = self._scan[1]
         return df if with_partition else df.select(*self.spec.names)
 
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
         write_partitioned(df, path, self.part_col, self.spec.keys, dynamic=dynamic)
+        self._scan = None
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole table; readers see the new rows only once all are written."""
@@ -146,15 +155,18 @@ class FactStore:
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace only the partition days present in ``df`` (their full new
-        content); other partitions are not rewritten."""
+        content); other partitions are not rewritten.
+
+        Dynamic partition overwrite writes the new files to a staging folder and
+        swaps the touched partition folders in at job commit, so ``df`` may read
+        the current version itself. The swap is per partition, not atomic
+        across partitions.
+        """
         current = self.current_path()
         if current is None:
             self.replace(df)
             return
-        staging = self.workspace.staging(self.spec.name)
-        self._write(self.with_partition(df), staging, dynamic=False)
-        staged = self.spark.read.schema(self._schema()).parquet(staging)
-        self._write(staged, current, dynamic=True)
+        self._write(self.with_partition(df), current, dynamic=True)
 
     def drop_partitions_before(self, last_expired_day) -> None:
         """Remove every partition day on or before ``last_expired_day``."""
