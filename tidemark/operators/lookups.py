@@ -72,23 +72,29 @@ def lookup_item_version(df: DataFrame, item_dim: DataFrame, key: str, ts: str,
     return lookup_version(df, item_dim, key, ts, out, "ITEM_ID", "ITEM_SK")
 
 
+def _role_lookups(df: DataFrame, dim: DataFrame, match: str, value: str, roles: dict[str, str]) -> DataFrame:
+    """Left equi-joins of ``df`` to one small dimension, once per role. Every
+    role joins the same projected dimension, so its broadcast is built once
+    and reused by the later joins."""
+    d = checked_broadcast(dim.select(F.col(match).alias("_role_match"), F.col(value).alias("_role_value")))
+    for col, out in roles.items():
+        df = (
+            df.join(d, F.col(col) == F.col("_role_match"), "left")
+            .drop("_role_match")
+            .withColumnRenamed("_role_value", out)
+        )
+    return df
+
+
 def lookup_date_keys(df: DataFrame, calendar: DataFrame, roles: dict[str, str]) -> DataFrame:
     """One left equi-join on DAY_DATE per role: ``roles`` maps a date column to
     the output key column. A miss stays NULL."""
-    cal = checked_broadcast(calendar.select("DAY_DATE", "CALENDAR_SK"))
-    for date_col, out in roles.items():
-        c = cal.select(F.col("DAY_DATE").alias("_cal_day"), F.col("CALENDAR_SK").alias(out))
-        df = df.join(c, F.col(date_col) == F.col("_cal_day"), "left").drop("_cal_day")
-    return df
+    return _role_lookups(df, calendar, "DAY_DATE", "CALENDAR_SK", roles)
 
 
 def lookup_time_keys(df: DataFrame, clock: DataFrame, roles: dict[str, str]) -> DataFrame:
     """One left equi-join on the 12-hour TIME_12 text per role. A miss stays NULL."""
-    clk = checked_broadcast(clock.select("TIME_12", "TIME_SK"))
-    for text_col, out in roles.items():
-        c = clk.select(F.col("TIME_12").alias("_clk_t12"), F.col("TIME_SK").alias(out))
-        df = df.join(c, F.col(text_col) == F.col("_clk_t12"), "left").drop("_clk_t12")
-    return df
+    return _role_lookups(df, clock, "TIME_12", "TIME_SK", roles)
 
 
 def join_status_rank(df: DataFrame, statuses: DataFrame, status_col: str = "ZSTATUS") -> DataFrame:

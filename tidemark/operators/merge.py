@@ -52,19 +52,29 @@ class BatchFold:
     """
 
     def __init__(self, base: DataFrame, staged: DataFrame, spec: TableSpec = STOCK_FACT,
-                 stop_at_conflict: bool = True):
+                 stop_at_conflict: bool = True, materialize: bool = True):
         self.spec = spec
         self.keys = spec.keys
         self.base = base.select(*spec.names)
         self.all_staged = staged
         self.stop_at_conflict = stop_at_conflict
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a reused intermediate (reliable checkpoint) when enabled."""
+        return df.checkpoint(eager=True) if self.materialize else df
+
+    @cached_property
+    def stored_hits(self) -> DataFrame:
+        """Stored rows whose key is staged: the only stored rows the fold reads,
+        taken with one scan of the stored table."""
+        return self._keep(self.base.join(self.all_staged.select(*self.keys).distinct(), self.keys, "left_semi"))
 
     # ---- conflicts ----------------------------------------------------------------
     @cached_property
     def first_order(self) -> DataFrame:
         """Per staged key: 0 when stored, else the first batch that stages it."""
-        stored = self.base.join(self.all_staged.select(*self.keys).distinct(), self.keys, "left_semi")
-        orders = stored.select(*self.keys, F.lit(0).alias(ORDER)).unionByName(
+        orders = self.stored_hits.select(*self.keys, F.lit(0).alias(ORDER)).unionByName(
             self.all_staged.select(*self.keys, ORDER)
         )
         return orders.groupBy(*self.keys).agg(F.min(ORDER).alias("_BASE_ORDER"))
@@ -106,12 +116,15 @@ class BatchFold:
     def keyed(self) -> DataFrame:
         """Stored rows with a staged key and all applied staged rows, with the
         key's base position ``_BASE_ORDER`` (0 = stored, else its insert batch)."""
-        stored = self.base.join(self.staged_keys, self.keys, "left_semi").select(
+        stored = self.stored_hits
+        if self.failed_order is not None:
+            stored = stored.join(self.staged_keys, self.keys, "left_semi")
+        stored = stored.select(
             *self.spec.names, F.lit(0).alias(ORDER), F.lit(None).cast("timestamp_ntz").alias(DATA_DATETIME)
         )
         rows = stored.unionByName(self.staged.select(*self.spec.names, ORDER, DATA_DATETIME))
         base_order = rows.groupBy(*self.keys).agg(F.min(ORDER).alias("_BASE_ORDER"))
-        return rows.join(base_order, self.keys)
+        return self._keep(rows.join(base_order, self.keys))
 
     @cached_property
     def base_rows(self) -> DataFrame:
