@@ -112,3 +112,13 @@ def test_fold_equals_batch_by_batch_merging(spark):
     fold = BatchFold(base, src, SPEC)
     assert fold.failed_order is None
     assert state(fold.fact) == state(sequential(spark, base, batches))
+
+
+def test_named_merge_views(spark):
+    from tidemark.operators.merge import merge_inserts, merge_updates, scd1_merge
+
+    base = table(spark, [("a", 0, "A0", -1, 100), ("b", 0, "B0", -1, 100)])
+    src = table(spark, [("a", 1, "A1", 1, 200), ("b", 0, "B0", 1, 200), ("c", 3, "C3", 1, 200)])
+    assert state(merge_updates(base, src, SPEC)) == [("a", 1, "A1", 1, 100)]
+    assert state(merge_inserts(base, src, SPEC)) == [("c", 3, "C3", 1, 200)]
+    assert len(state(scd1_merge(base, src, SPEC))) == 3

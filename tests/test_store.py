@@ -55,3 +55,15 @@ def test_expiry_boundary(spark):
                       ("c", "1", dt.datetime(1, 1, 1))])
     kept = expire_partitions(df, dt.date(2024, 2, 1), spec=SPEC).collect()
     assert [r.K for r in kept] == ["b"]
+
+
+def test_create_table_has_comments(spark):
+    from tidemark.operators.sinks import create_table
+    from tidemark.schema import STOCK_FACT
+
+    ws = Workspace(spark, "test_create")
+    t = create_table(spark, "stock_fact_test", STOCK_FACT, ws.path("fact"))
+    assert t.count() == 0
+    cols = {c.name: c.description for c in spark.catalog.listColumns("stock_fact_test")}
+    assert cols["DISTRIBUTION_CENTER_ID"] == "Site id, zero-padded to four characters"
+    assert set(STOCK_FACT.names) <= set(cols)

@@ -215,3 +215,19 @@ def check_merge_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> D
     """Stored keys matched by several source rows (each makes a merge fail)."""
     dup = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("SOURCE_ROWS")).where("SOURCE_ROWS > 1")
     return dup.join(target.select(*keys).distinct(), keys, "left_semi")
+
+
+def merge_updates(target: DataFrame, source: DataFrame, spec: TableSpec = STOCK_FACT) -> DataFrame:
+    """Stored rows a batch overwrites, in their new state (matched, hash differs)."""
+    t = merge_batch(target, source, spec).touched
+    return t.where(F.col("_CHANGED") & (F.col("_BASE_ORDER") == 0)).select(*spec.names)
+
+
+def merge_inserts(target: DataFrame, source: DataFrame, spec: TableSpec = STOCK_FACT) -> DataFrame:
+    """Source rows whose key is not stored: all of them are inserted."""
+    return source.join(target.select(*spec.keys).distinct(), spec.keys, "left_anti").select(*spec.names)
+
+
+def scd1_merge(target: DataFrame, source: DataFrame, spec: TableSpec = STOCK_FACT) -> DataFrame:
+    """The whole table after a type-1 merge of one batch (never deletes)."""
+    return merge_batch(target, source, spec).fact

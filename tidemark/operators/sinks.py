@@ -95,3 +95,30 @@ def register_dependency(config: DataFrame, table: str, upstream: str) -> DataFra
     spark = config.sparkSession
     row = spark.createDataFrame([(table, upstream)], config.schema)
     return config.unionByName(row)
+
+
+def create_table(spark, name: str, spec: TableSpec, path: str) -> DataFrame:
+    """Create the empty, typed table ``name`` at ``path`` in the session catalog,
+    partitioned by day, with each column's description as its comment."""
+
+    def quote(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    cols = [
+        f"`{c.name}` {c.dtype.simpleString()}" + (f" COMMENT {quote(c.comment)}" if c.comment else "")
+        for c in spec.columns
+    ]
+    cols.append(f"`{spec.partition_col}` date COMMENT {quote('Day of ' + spec.partition_source)}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet "
+        f"PARTITIONED BY (`{spec.partition_col}`) COMMENT {quote(spec.comment)} LOCATION {quote(path)}"
+    )
+    return spark.table(name)
+
+
+def stage_batch(df: DataFrame, name: str) -> DataFrame:
+    """Materialize a conformed batch once (reliable checkpoint) and publish it
+    as a temporary view, for several later reads."""
+    staged = df.checkpoint(eager=True)
+    staged.createOrReplaceTempView(name)
+    return staged

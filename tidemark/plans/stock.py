@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import safe_compact_date
 from tidemark.operators.backlog import audit_rows, now_utc, pending_batches
 from tidemark.operators.conform import (
+    FEED_KEY,
     conform_feed,
     conform_legacy,
     enrich,
@@ -105,10 +106,22 @@ def stage_feed(rows: DataFrame, inputs: StockInputs, principal: str | None, as_o
     return finalize(conf, keep=keep)
 
 
+def latest_per_batch_key(rows: DataFrame) -> DataFrame:
+    """Opt-in reduction of gated feed rows to the latest row per batch and
+    cleaned key: latest file datetime, then latest ingest time, NULLs last."""
+    keys = [F.col("BATCH_ID"), *[expr() for expr in FEED_KEY.values()]]
+    return dedup_by_priority(
+        rows, keys, [F.col("SOURCE_FILEDATE").desc_nulls_last(), F.col("INGEST_DATE").desc_nulls_last()]
+    )
+
+
 def stage_batches(inputs: StockInputs, pending: DataFrame, principal: str | None = PRINCIPAL,
-                  as_of: dt.datetime = AS_OF) -> DataFrame:
+                  as_of: dt.datetime = AS_OF, dedup_latest: bool = False) -> DataFrame:
     """Fact-shaped rows of every pending (BATCH_ID, DATA_DATETIME) pair, with
-    their apply position ``_APPLY_ORDER`` and ``_DATA_DATETIME``."""
+    their apply position ``_APPLY_ORDER`` and ``_DATA_DATETIME``.
+
+    The hourly load does not deduplicate; ``dedup_latest`` keeps only the latest
+    row per batch and key first."""
     p = pending.select(
         F.col("BATCH_ID").alias("_P_BATCH"),
         F.col("DATA_DATETIME").alias(DATA_DATETIME),
@@ -119,7 +132,10 @@ def stage_batches(inputs: StockInputs, pending: DataFrame, principal: str | None
         (F.col("BATCH_ID") == F.col("_P_BATCH")) & (F.col("SOURCE_FILEDATE") == F.col(DATA_DATETIME)),
         "inner",
     )
-    return stage_feed(gate_feed(rows, as_of), inputs, principal, as_of, keep=(ORDER, DATA_DATETIME))
+    gated = gate_feed(rows, as_of)
+    if dedup_latest:
+        gated = latest_per_batch_key(gated)
+    return stage_feed(gated, inputs, principal, as_of, keep=(ORDER, DATA_DATETIME))
 
 
 def batch_rows(inputs: StockInputs, batch_id: int, file_date: dt.datetime,
