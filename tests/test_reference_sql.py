@@ -24,6 +24,7 @@ CASES = {
     "feed_dedup_latest": (audits.feed_dedup_latest, audits.FEED_DEDUP_LATEST_SQL),
     "retention_rejects": (audits.retention_rejects, audits.RETENTION_REJECTS_SQL),
     "status_transition_matrix": (audits.status_transition_matrix, audits.STATUS_TRANSITION_MATRIX_SQL),
+    "logged_batch_gaps": (audits.logged_batch_gaps, audits.LOGGED_BATCH_GAPS_SQL),
 }
 
 

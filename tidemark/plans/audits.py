@@ -565,3 +565,34 @@ l AS (SELECT ST, lag(ST) OVER (PARTITION BY S, IDX, I ORDER BY BATCH_ID, SOURCE_
 SELECT PREV AS FROM_STATUS, ST AS TO_STATUS, count(*) AS TRANSITIONS
 FROM l WHERE PREV IS NOT NULL AND PREV <> ST GROUP BY 1, 2
 """
+
+
+def batch_gaps(log: DataFrame) -> DataFrame:
+    """Per process, runs of batch ids missing between consecutive logged ids.
+
+    An id watermark never revisits ids below it, so a hole here is a batch the
+    next loads skip for good unless it is reloaded by hand. The window runs per
+    process over distinct logged ids (one row per batch).
+    """
+    ids = log.select("PROCESS", "BATCH_ID").distinct()
+    w = Window.partitionBy("PROCESS").orderBy("BATCH_ID")
+    prev = ids.withColumn("_prev", F.lag("BATCH_ID").over(w))
+    return prev.where(F.col("BATCH_ID") - F.col("_prev") > 1).select(
+        "PROCESS",
+        (F.col("_prev") + 1).alias("FIRST_MISSING"),
+        (F.col("BATCH_ID") - 1).alias("LAST_MISSING"),
+        (F.col("BATCH_ID") - F.col("_prev") - 1).alias("MISSING_IDS"),
+    )
+
+
+def logged_batch_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in each process's logged batch ids."""
+    return batch_gaps(_inputs(spark, root).process_log)
+
+
+LOGGED_BATCH_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT PROCESS, BATCH_ID FROM process_log),
+l AS (SELECT PROCESS, BATCH_ID, lag(BATCH_ID) OVER (PARTITION BY PROCESS ORDER BY BATCH_ID) AS PREV FROM ids)
+SELECT PROCESS, PREV + 1 AS FIRST_MISSING, BATCH_ID - 1 AS LAST_MISSING, BATCH_ID - PREV - 1 AS MISSING_IDS
+FROM l WHERE BATCH_ID - PREV > 1
+"""
