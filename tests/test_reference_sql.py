@@ -25,6 +25,7 @@ CASES = {
     "retention_rejects": (audits.retention_rejects, audits.RETENTION_REJECTS_SQL),
     "status_transition_matrix": (audits.status_transition_matrix, audits.STATUS_TRANSITION_MATRIX_SQL),
     "logged_batch_gaps": (audits.logged_batch_gaps, audits.LOGGED_BATCH_GAPS_SQL),
+    "dimension_version_gaps": (audits.dimension_version_gaps, audits.DIMENSION_VERSION_GAPS_SQL),
 }
 
 

@@ -596,3 +596,17 @@ l AS (SELECT PROCESS, BATCH_ID, lag(BATCH_ID) OVER (PARTITION BY PROCESS ORDER B
 SELECT PROCESS, PREV + 1 AS FIRST_MISSING, BATCH_ID - 1 AS LAST_MISSING, BATCH_ID - PREV - 1 AS MISSING_IDS
 FROM l WHERE BATCH_ID - PREV > 1
 """
+
+DIMENSION_VERSION_GAPS_SQL = """
+WITH v AS (
+  SELECT 'site' AS DIM, SITE_ID AS ID, SITE_SK AS SK, RECORD_EFF_START_DTTM AS LO, RECORD_EFF_END_DTTM AS HI FROM site_dim
+  UNION ALL
+  SELECT 'item', ITEM_ID, ITEM_SK, RECORD_EFF_START_DTTM, RECORD_EFF_END_DTTM FROM item_dim),
+l AS (SELECT *, lag(HI) OVER w AS PREV_HI, row_number() OVER w AS RN
+      FROM v WINDOW w AS (PARTITION BY DIM, ID ORDER BY LO, SK))
+SELECT DIM, ID, 'gap' AS KIND, SK, PREV_HI + INTERVAL 1 MICROSECOND AS GAP_START,
+       LO - INTERVAL 1 MICROSECOND AS GAP_END
+FROM l WHERE RN > 1 AND PREV_HI IS NOT NULL AND LO > PREV_HI + INTERVAL 1 MICROSECOND
+UNION ALL
+SELECT DIM, ID, 'null_bound', SK, NULL, NULL FROM v WHERE LO IS NULL OR HI IS NULL
+"""
