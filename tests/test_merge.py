@@ -122,3 +122,16 @@ def test_named_merge_views(spark):
     assert state(merge_updates(base, src, SPEC)) == [("a", 1, "A1", 1, 100)]
     assert state(merge_inserts(base, src, SPEC)) == [("c", 3, "C3", 1, 200)]
     assert len(state(scd1_merge(base, src, SPEC))) == 3
+
+
+def test_hot_inserted_key_with_many_copies(spark):
+    # One new key carries a third of all staged rows (copies in its first batch).
+    hot = [("hot", 1, "H1", 1, 201, 1)] * 300
+    cold = [(f"c{i}", 1, "C1", 1, 201, 1) for i in range(600)]
+    later = [("hot", 2, "H2", 2, 202, 2), ("hot", 2, "H2", 3, 203, 3), ("c1", 5, "C5", 3, 203, 3)]
+    base = table(spark, [("c0", 0, "C0", -1, 100)])
+    fold = BatchFold(base, staged(spark, hot + cold + later), SPEC)
+    assert fold.failed_order is None
+    rows = fold.fact.where("K = 'hot'").collect()
+    assert len(rows) == 300 and {(r.V, r.BATCH_ID, r.CREATED) for r in rows} == {(2, 2, 201)}
+    assert fold.fact.count() == 300 + 600

@@ -83,3 +83,19 @@ def test_stream_restart_applies_nothing_twice(spark, small_dir):
     assert audit.count() == groups
     changes = h.change_feed()
     assert changes.where(~F.col("ACTION").isin("insert", "update")).count() == 0
+
+
+def test_stream_equals_fold_in_arrival_order(spark, small_dir):
+    from tidemark.operators.merge import DATA_DATETIME, ORDER, BatchFold
+    from tidemark.plans.stock import gate_feed, stage_feed
+    from tidemark.streaming.upsert import arrival_order
+
+    h = run_stream_upsert(spark, small_dir, "test_stream_fold", restarts=0)
+    inputs = h.p.inputs
+    groups = arrival_order(inputs.feed).select(
+        F.col("BATCH_ID").alias("_gb"), F.col("SOURCE_FILEDATE").alias("_gf"), ORDER)
+    rows = inputs.feed.join(groups, (F.col("BATCH_ID") == F.col("_gb")) & (F.col("SOURCE_FILEDATE") == F.col("_gf")))
+    rows = rows.withColumn(DATA_DATETIME, F.col("SOURCE_FILEDATE"))
+    staged = stage_feed(gate_feed(rows), inputs, "svc_stock_loader", dt.datetime(2027, 1, 1), keep=(ORDER, DATA_DATETIME))
+    expected = BatchFold(history_rows(inputs), staged, STOCK_FACT, stop_at_conflict=False).fact
+    assert snapshot(h.p.fact.read()) == snapshot(expected)

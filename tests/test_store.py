@@ -67,3 +67,17 @@ def test_create_table_has_comments(spark):
     cols = {c.name: c.description for c in spark.catalog.listColumns("stock_fact_test")}
     assert cols["DISTRIBUTION_CENTER_ID"] == "Site id, zero-padded to four characters"
     assert set(STOCK_FACT.names) <= set(cols)
+
+
+def test_hot_day_is_split_across_files(spark):
+    import os
+
+    from tidemark.sources.store import write_partitioned
+
+    day = dt.datetime(2024, 1, 1, 5)
+    df = rows(spark, [(f"k{i}", "1", day) for i in range(400)] + [("x", "1", dt.datetime(2024, 1, 2))])
+    path = Workspace(spark, "test_salt").path("t")
+    write_partitioned(df.withColumn("D", F.to_date("SOURCE_CREATED_DATE")), path, "D", ["K"], files_per_day=4)
+    files = [f for f in os.listdir(path.replace("file:", "") + "/D=2024-01-01") if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert spark.read.parquet(path).count() == 401
