@@ -7,6 +7,8 @@ from tests.compare import duckdb_rows, rows_of
 from tidemark.plans import audits, jobs
 
 CASES = {
+    "history_load": (jobs.history_load, jobs.HISTORY_LOAD_SQL),
+    "stage_feed_batches": (jobs.stage_feed_batches, jobs.STAGE_FEED_BATCHES_SQL),
     "pending_batches": (jobs.list_pending_batches, jobs.PENDING_BATCHES_SQL),
     "dependency_list": (jobs.expand_dependencies, jobs.DEPENDENCY_LIST_SQL),
     "watermark_status": (jobs.watermark_status, jobs.WATERMARK_STATUS_SQL),
@@ -29,11 +31,25 @@ CASES = {
 }
 
 
+# The odd legacy extract has winning rows with malformed dates, which the
+# history load must refuse, so it is compared on the regular tables only.
+FACT_BUILDING = {"history_load"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
+    if folder == "odd" and name in FACT_BUILDING:
+        pytest.skip("the history load refuses this extract")
     fn, sql = CASES[name]
     root = f"{data_root}/{folder}"
     got = rows_of(fn(spark, root))
     want = duckdb_rows(root, sql)
     assert got == want, (name, folder, list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def test_history_load_refuses_malformed_winning_dates(spark, data_root):
+    from pyspark.errors import PySparkException
+
+    with pytest.raises(PySparkException):
+        jobs.history_load(spark, f"{data_root}/odd").collect()

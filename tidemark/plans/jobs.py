@@ -217,3 +217,138 @@ SELECT p.PROCESS, p.HIGH_WATERMARK, p.LOGGED_BATCHES, u.UPSTREAM,
        (SELECT count(*) FROM pairs q WHERE q.PROCESS = u.UPSTREAM AND q.BATCH_ID > p.HIGH_WATERMARK) AS PENDING
 FROM per p LEFT JOIN up u ON u.TABLE_NAME = p.PROCESS
 """
+
+
+def _sql_clean(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR ltrim({c}, '0') = '' THEN 'Not Applicable' ELSE {c} END"
+
+
+def _sql_text(c: str, kind: str) -> str:
+    if kind == "double":
+        return f"coalesce(regexp_replace(CAST({c} AS VARCHAR), '\\.0$', ''), '~|*')"
+    return f"coalesce(CAST({c} AS VARCHAR), '~|*')"
+
+
+_TRACKED_KINDS = [
+    ("DISTRIBUTION_CENTER_SK", "long"), ("ITEM_SK", "long"), ("PARENT_NAME", "text"), ("PARENT_TYPE", "text"),
+    ("STOCK_QTY", "long"), ("ORIGINAL_QTY", "long"), ("PICK_QTY", "long"), ("ALLOCATION_QTY", "long"),
+    ("LAST_PICK_DATE_SK", "long"), ("LAST_PICK_TIME_SK", "long"), ("LAST_PICK_DATETIME", "ts"), ("FLAGS", "long"),
+    ("LOCK_CODE", "text"), ("ADVANCED_SHIPPING_NOTICE", "text"), ("PURCHASE_ORDER", "text"),
+    ("MERCHANDISE_GROUP", "text"), ("MERCHANDISE_TYPE", "text"), ("CASE_WEIGHT", "double"),
+    ("CASE_HEIGHT", "double"), ("CASE_WIDTH", "double"), ("CASE_LENGTH", "double"), ("EXPIRATION_DATE_SK", "long"),
+    ("EXPIRATION_TIME_SK", "long"), ("EXPIRATION_DATETIME", "ts"), ("UPDATED_DATE_SK", "long"),
+    ("UPDATED_TIME_SK", "long"), ("UPDATED_DATETIME", "ts"),
+]
+_HASH_SQL = "unhex(sha256(concat(" + ", ".join(_sql_text(c, k) for c, k in _TRACKED_KINDS) + ")))"
+
+# The eight lookups and the hash over a relation `c` that carries the conformed
+# columns, LOOKUP_TS and per role a calendar date (<role>_DAY) and a 12-hour
+# time text (<role>_T12).
+_ENRICH_SQL = f"""
+e AS (
+  SELECT c.*, coalesce(s.SITE_SK, -1) AS DISTRIBUTION_CENTER_SK, i.ITEM_SK,
+         k1.CALENDAR_SK AS LAST_PICK_DATE_SK, t1.TIME_SK AS LAST_PICK_TIME_SK,
+         k2.CALENDAR_SK AS EXPIRATION_DATE_SK, t2.TIME_SK AS EXPIRATION_TIME_SK,
+         k3.CALENDAR_SK AS UPDATED_DATE_SK, t3.TIME_SK AS UPDATED_TIME_SK
+  FROM c
+  LEFT JOIN site_dim s ON s.SITE_ID = c.DISTRIBUTION_CENTER_ID
+       AND c.LOOKUP_TS BETWEEN s.RECORD_EFF_START_DTTM AND s.RECORD_EFF_END_DTTM
+  LEFT JOIN item_dim i ON i.ITEM_ID = c.ITEM_ID
+       AND c.LOOKUP_TS BETWEEN i.RECORD_EFF_START_DTTM AND i.RECORD_EFF_END_DTTM
+  LEFT JOIN calendar_dim k1 ON k1.DAY_DATE = c.PICK_DAY
+  LEFT JOIN clock_dim t1 ON t1.TIME_12 = c.PICK_T12
+  LEFT JOIN calendar_dim k2 ON k2.DAY_DATE = c.EXP_DAY
+  LEFT JOIN clock_dim t2 ON t2.TIME_12 = c.EXP_T12
+  LEFT JOIN calendar_dim k3 ON k3.DAY_DATE = c.UPD_DAY
+  LEFT JOIN clock_dim t3 ON t3.TIME_12 = c.UPD_T12)
+SELECT DISTRIBUTION_CENTER_SK, DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_SK, ITEM_ID, STOCK_STATUS,
+       PARENT_NAME, PARENT_TYPE, STOCK_QTY, ORIGINAL_QTY, PICK_QTY, ALLOCATION_QTY, LAST_PICK_DATE_SK,
+       LAST_PICK_TIME_SK, LAST_PICK_DATETIME, FLAGS, LOCK_CODE, ADVANCED_SHIPPING_NOTICE, PURCHASE_ORDER,
+       MERCHANDISE_GROUP, MERCHANDISE_TYPE, CASE_WEIGHT, CASE_HEIGHT, CASE_WIDTH, CASE_LENGTH,
+       EXPIRATION_DATE_SK, EXPIRATION_TIME_SK, EXPIRATION_DATETIME, UPDATED_DATE_SK, UPDATED_TIME_SK,
+       UPDATED_DATETIME, {_HASH_SQL} AS RECORD_TYPE1_HASHVALUE, BATCH_ID, SOURCE_SYSTEM_NAME,
+       SOURCE_TS AS SOURCE_CREATED_DATE, SOURCE_TS AS SOURCE_UPDATED_DATE,
+       CAST(NULL AS VARCHAR) AS SOURCE_CREATED_BY, CAST(NULL AS VARCHAR) AS SOURCE_UPDATED_BY,
+       TIMESTAMP '2027-01-01 00:00:00' AS PZ_CREATED_DATE, TIMESTAMP '2027-01-01 00:00:00' AS PZ_UPDATED_DATE,
+       PRINCIPAL AS PZ_CREATED_BY, PRINCIPAL AS PZ_UPDATED_BY
+FROM e
+"""
+
+
+def _sql_strict(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR ltrim({c}, '0') = '' THEN TIMESTAMP '0001-01-01 00:00:00' "
+            f"ELSE CAST(strptime({c}, '%Y%m%d') AS TIMESTAMP) END")
+
+
+def _sql_safe(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL OR ltrim({c}, '0') = '' THEN DATE '0001-01-01' "
+            f"WHEN regexp_matches({c}, '^[0-9]{{8}}$') AND try_strptime({c}, '%Y%m%d') IS NOT NULL "
+            f"THEN CAST(strptime({c}, '%Y%m%d') AS DATE) ELSE DATE '1111-11-11' END")
+
+
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in (
+        "ZDC_ID", "ZSKU", "ZSTATUS", "ZPARNA", "ZPARTYP", "ZLOCKCODE", "ZASN", "ZPO", "ZMERGRP", "ZMERTYP",
+        "ZIDX", "ZFLAGS", "ZLASPITIME", "ZEXPDAT", "ZUPDTIME", "ZQTY", "ZORGQTY", "ZPICKQTY", "ZALLOCQTY",
+        "ZCASEWEIG", "ZCASEHEIG", "ZCASEWID", "ZCASELEN", "INGEST_DATE")
+)
+
+HISTORY_LOAD_SQL = f"""
+WITH k AS (
+  SELECT l.*, s.STATUS_CODE, coalesce(lpad(ZDC_ID, 4, '0'), 'Not Applicable') AS K_SITE,
+         coalesce(CAST(ZIDX AS BIGINT), -1) AS K_SEQ, {_sql_clean('ZSKU')} AS K_ITEM,
+         {_sql_clean('ZSTATUS')} AS K_STATUS, {_sql_safe('ZUPDTIME')} AS UPD_DAY_SAFE
+  FROM stock_legacy l JOIN status_rank s ON l.ZSTATUS = s.STATUS
+  WHERE {_sql_safe('ZUPDTIME')} >= DATE '2020-01-01'),
+w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY K_SITE, K_SEQ, K_ITEM, K_STATUS
+                                 ORDER BY STATUS_CODE DESC, UPD_DAY_SAFE DESC, {_TIE_BREAK}) AS RN
+    FROM k) WHERE RN = 1),
+c AS (
+  SELECT K_SITE AS DISTRIBUTION_CENTER_ID, K_SEQ AS STOCK_SEQUENCE_NUM, K_ITEM AS ITEM_ID, K_STATUS AS STOCK_STATUS,
+         ZPARNA AS PARENT_NAME, ZPARTYP AS PARENT_TYPE,
+         CAST(round(ZQTY) AS BIGINT) AS STOCK_QTY, CAST(round(ZORGQTY) AS BIGINT) AS ORIGINAL_QTY,
+         CAST(round(ZPICKQTY) AS BIGINT) AS PICK_QTY, CAST(round(ZALLOCQTY) AS BIGINT) AS ALLOCATION_QTY,
+         {_sql_strict('ZLASPITIME')} AS LAST_PICK_DATETIME, CAST(ZFLAGS AS BIGINT) AS FLAGS,
+         ZLOCKCODE AS LOCK_CODE, ZASN AS ADVANCED_SHIPPING_NOTICE, ZPO AS PURCHASE_ORDER,
+         ZMERGRP AS MERCHANDISE_GROUP, ZMERTYP AS MERCHANDISE_TYPE,
+         CAST(coalesce(ZCASEWEIG, 0) AS DOUBLE) AS CASE_WEIGHT, CAST(coalesce(ZCASEHEIG, 0) AS DOUBLE) AS CASE_HEIGHT,
+         CAST(coalesce(ZCASEWID, 0) AS DOUBLE) AS CASE_WIDTH, CAST(coalesce(ZCASELEN, 0) AS DOUBLE) AS CASE_LENGTH,
+         {_sql_strict('ZEXPDAT')} AS EXPIRATION_DATETIME, {_sql_strict('ZUPDTIME')} AS UPDATED_DATETIME,
+         'LEGACY_EXTRACT' AS SOURCE_SYSTEM_NAME, {_sql_strict('ZUPDTIME')} AS LOOKUP_TS,
+         {_sql_strict('ZUPDTIME')} AS SOURCE_TS, CAST(-1 AS BIGINT) AS BATCH_ID, 'svc_stock_history' AS PRINCIPAL,
+         {_sql_safe('ZLASPITIME')} AS PICK_DAY, strftime({_sql_strict('ZLASPITIME')}, '%I:%M:%S %p') AS PICK_T12,
+         {_sql_safe('ZEXPDAT')} AS EXP_DAY, strftime({_sql_strict('ZEXPDAT')}, '%I:%M:%S %p') AS EXP_T12,
+         {_sql_safe('ZUPDTIME')} AS UPD_DAY, strftime({_sql_strict('ZUPDTIME')}, '%I:%M:%S %p') AS UPD_T12
+  FROM w),
+{_ENRICH_SQL}
+"""
+
+STAGE_FEED_BATCHES_SQL = f"""
+WITH up AS (SELECT min(string_split(DEPENDENT_TABLE_NAME, ',')[1]) AS U FROM process_deps
+            WHERE TABLE_NAME = 'stock_fact'),
+wm AS (SELECT coalesce((SELECT max(BATCH_ID) FROM process_log WHERE PROCESS = 'stock_fact'),
+                       (SELECT min(BATCH_ID) - 1 FROM process_log, up WHERE PROCESS = up.U)) AS W),
+pairs AS (SELECT DISTINCT l.BATCH_ID, l.DATA_DATETIME FROM process_log l, up, wm
+          WHERE l.PROCESS = up.U AND l.BATCH_ID > wm.W),
+c AS (
+  SELECT coalesce(lpad(DC_IDENTIFIER, 4, '0'), 'Not Applicable') AS DISTRIBUTION_CENTER_ID,
+         coalesce(IDX, -1) AS STOCK_SEQUENCE_NUM, {_sql_clean('SKU')} AS ITEM_ID, {_sql_clean('STATUS')} AS STOCK_STATUS,
+         PARENTNAME AS PARENT_NAME, PARENTTYPE AS PARENT_TYPE, QTY AS STOCK_QTY, ORIGQTY AS ORIGINAL_QTY,
+         PICKQTY AS PICK_QTY, ALLOCQTY AS ALLOCATION_QTY, LASTPICKTIME AS LAST_PICK_DATETIME, FLAGS,
+         LOCKCODE AS LOCK_CODE, ASN AS ADVANCED_SHIPPING_NOTICE, PO AS PURCHASE_ORDER,
+         MERCHGROUP AS MERCHANDISE_GROUP, MERCHTYPE AS MERCHANDISE_TYPE,
+         coalesce(CASEWEIGHT, 0.0) AS CASE_WEIGHT, coalesce(CASEHEIGHT, 0.0) AS CASE_HEIGHT,
+         coalesce(CASEWIDTH, 0.0) AS CASE_WIDTH, coalesce(CASELENGTH, 0.0) AS CASE_LENGTH,
+         EXPIRATIONDATE AS EXPIRATION_DATETIME, UPDATETIME AS UPDATED_DATETIME,
+         SOURCE_SYSTEMNAME AS SOURCE_SYSTEM_NAME, UPDATETIME AS LOOKUP_TS,
+         coalesce(UPDATETIME, TIMESTAMP '0001-01-01 00:00:00') AS SOURCE_TS, f.BATCH_ID,
+         'svc_stock_loader' AS PRINCIPAL,
+         CAST(LASTPICKTIME AS DATE) AS PICK_DAY, strftime(LASTPICKTIME, '%I:%M:%S %p') AS PICK_T12,
+         CAST(EXPIRATIONDATE AS DATE) AS EXP_DAY, strftime(EXPIRATIONDATE, '%I:%M:%S %p') AS EXP_T12,
+         CAST(UPDATETIME AS DATE) AS UPD_DAY, strftime(UPDATETIME, '%I:%M:%S %p') AS UPD_T12
+  FROM stock_feed f JOIN pairs p ON f.BATCH_ID = p.BATCH_ID AND f.SOURCE_FILEDATE = p.DATA_DATETIME
+  WHERE DQ_VALIDATION_FLAG IN ('Yes', 'Warn') AND CAST(UPDATETIME AS DATE) >= DATE '2020-01-01'),
+{_ENRICH_SQL}
+"""
