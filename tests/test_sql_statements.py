@@ -38,7 +38,7 @@ FACT_BUILDING = {"history_load"}
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_sql_statement(spark, data_root, folder, name):
     if folder == "odd" and name in FACT_BUILDING:
         pytest.skip("the history load refuses this extract")
     fn, sql = CASES[name]

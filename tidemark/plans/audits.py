@@ -392,7 +392,7 @@ def feed_dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB), the same results stated independently -------------------
+# ---- the same results stated in DuckDB SQL, as independent checks ---------------------
 _SITE = "coalesce(lpad(DC_IDENTIFIER, 4, '0'), 'Not Applicable')"
 _ITEM = "CASE WHEN SKU IS NULL OR ltrim(SKU, '0') = '' THEN 'Not Applicable' ELSE SKU END"
 _ACCEPTED = "coalesce(DQ_VALIDATION_FLAG IN ('Yes', 'Warn'), false)"

@@ -188,7 +188,7 @@ def watermark_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) for the control-table jobs -------------------------------
+# ---- the control-table jobs stated in DuckDB SQL, as independent checks --------------
 PENDING_BATCHES_SQL = """
 WITH up AS (SELECT min(string_split(DEPENDENT_TABLE_NAME, ',')[1]) AS U FROM process_deps
             WHERE TABLE_NAME = 'stock_fact'),
