@@ -110,3 +110,50 @@ def test_version_history(sim):
         for r in changes.change_history(fold).collect()
     )
     assert got == want
+
+
+def test_reconciliation_and_summary(spark, small_dir, sim):
+    from tidemark.operators.backlog import pending_batches
+    from tidemark.sources.tables import read_stock_inputs
+
+    fold, (state, labels, _, _) = sim
+    staged = [r.asDict() for r in fold.all_staged.collect()]
+    last = {}
+    for r in staged:
+        k = tuple(r[c] for c in KEYS)
+        last[k] = max(last.get(k, 0), r[ORDER])
+    staged_hashes = defaultdict(set)
+    for r in staged:
+        k = tuple(r[c] for c in KEYS)
+        if r[ORDER] == last[k]:
+            staged_hashes[k].add(bytes(r[H]).hex())
+    want = {k: (sorted(bytes(c[H]).hex() for c in state.get(k, [])), sorted(v)) for k, v in staged_hashes.items()}
+    want = {k: (sorted(set(f)), s) for k, (f, s) in want.items() if sorted(set(f)) != s}
+    got = {tuple(r[:4]): (r.FACT_HASHES, r.STAGED_HASHES) for r in changes.reconciliation(fold).collect()}
+    assert got == want
+    inputs = read_stock_inputs(spark, small_dir)
+    pending = pending_batches(inputs.process_log, inputs.process_deps, "stock_fact")
+    summary = changes.change_summary(fold, pending, inputs.feed).collect()
+    assert len(summary) == pending.count()
+    per = Counter()
+    for (b, d, *_, action), n in labels.items():
+        per[(b, d, action)] += n
+    for r in summary:
+        assert (r.INSERTS, r.UPDATES, r.UNCHANGED) == tuple(
+            per[(r.BATCH_ID, r.DATA_DATETIME, a)] for a in ("insert", "update", "unchanged"))
+        assert r.INSERTS + r.UPDATES + r.UNCHANGED == r.STAGED <= r.GATED <= r.FEED_ROWS
+
+
+def test_separator_free_hash_collision(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.conform import finalize
+    from tidemark.plans.stock import history_rows
+    from tidemark.sources.tables import read_stock_inputs
+
+    row = history_rows(read_stock_inputs(spark, small_dir)).limit(1)
+    a = row.withColumns({"STOCK_QTY": F.lit(1).cast("long"), "ORIGINAL_QTY": F.lit(23).cast("long")})
+    b = row.withColumns({"STOCK_QTY": F.lit(12).cast("long"), "ORIGINAL_QTY": F.lit(3).cast("long")})
+    rows = finalize(a.unionByName(b).unionByName(b))
+    got = changes.hash_collisions(rows).collect()
+    assert [(r.TUPLES, r.ROWS) for r in got] == [(2, 3)]

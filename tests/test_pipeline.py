@@ -99,3 +99,13 @@ def test_stream_equals_fold_in_arrival_order(spark, small_dir):
     staged = stage_feed(gate_feed(rows), inputs, "svc_stock_loader", dt.datetime(2027, 1, 1), keep=(ORDER, DATA_DATETIME))
     expected = BatchFold(history_rows(inputs), staged, STOCK_FACT, stop_at_conflict=False).fact
     assert snapshot(h.p.fact.read()) == snapshot(expected)
+
+
+def test_stored_catch_up_equals_the_folded_plan(spark, small_dir, caught_up):
+    from tidemark.plans.stock import shared_catch_up
+
+    p, *_ = caught_up
+    assert snapshot(p.fact.read()) == snapshot(shared_catch_up(spark, small_dir).fact)
+    days = p.fact.read(with_partition=True).groupBy(STOCK_FACT.partition_col).count().collect()
+    assert sum(r["count"] for r in days) == p.fact.read().count()
+    assert all(r[STOCK_FACT.partition_col] is not None for r in days)

@@ -28,6 +28,7 @@ CASES = {
     "status_transition_matrix": (audits.status_transition_matrix, audits.STATUS_TRANSITION_MATRIX_SQL),
     "logged_batch_gaps": (audits.logged_batch_gaps, audits.LOGGED_BATCH_GAPS_SQL),
     "dimension_version_gaps": (audits.dimension_version_gaps, audits.DIMENSION_VERSION_GAPS_SQL),
+    "legacy_strict_parse_risk": (audits.legacy_strict_parse_risk, audits.LEGACY_STRICT_PARSE_RISK_SQL),
 }
 
 

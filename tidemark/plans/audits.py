@@ -610,3 +610,23 @@ FROM l WHERE RN > 1 AND PREV_HI IS NOT NULL AND LO > PREV_HI + INTERVAL 1 MICROS
 UNION ALL
 SELECT DIM, ID, 'null_bound', SK, NULL, NULL FROM v WHERE LO IS NULL OR HI IS NULL
 """
+
+LEGACY_STRICT_PARSE_RISK_SQL = """
+WITH c AS (
+  SELECT coalesce(lpad(ZDC_ID, 4, '0'), 'Not Applicable') AS DISTRIBUTION_CENTER_ID,
+         coalesce(CAST(ZIDX AS BIGINT), -1) AS STOCK_SEQUENCE_NUM,
+         CASE WHEN ZSKU IS NULL OR ltrim(ZSKU, '0') = '' THEN 'Not Applicable' ELSE ZSKU END AS ITEM_ID,
+         CASE WHEN ZSTATUS IS NULL OR ltrim(ZSTATUS, '0') = '' THEN 'Not Applicable' ELSE ZSTATUS END AS STOCK_STATUS,
+         s.STATUS_CODE, CAST(strptime(ZUPDTIME, '%Y%m%d') AS DATE) AS D, ZLASPITIME, ZEXPDAT
+  FROM stock_legacy l JOIN status_rank s ON l.ZSTATUS = s.STATUS
+  WHERE regexp_matches(ZUPDTIME, '^[0-9]{8}$') AND try_strptime(ZUPDTIME, '%Y%m%d') IS NOT NULL
+    AND ltrim(ZUPDTIME, '0') <> '' AND CAST(strptime(ZUPDTIME, '%Y%m%d') AS DATE) >= DATE '2020-01-01'),
+w AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID,
+                                            STOCK_STATUS ORDER BY STATUS_CODE DESC, D DESC) AS R FROM c)
+      WHERE R = 1),
+u AS (SELECT *, 'ZLASPITIME' AS COLUMN_NAME, ZLASPITIME AS RAW_VALUE FROM w
+      UNION ALL SELECT *, 'ZEXPDAT', ZEXPDAT FROM w)
+SELECT DISTRIBUTION_CENTER_ID, STOCK_SEQUENCE_NUM, ITEM_ID, STOCK_STATUS, COLUMN_NAME, RAW_VALUE FROM u
+WHERE NOT (RAW_VALUE IS NULL OR ltrim(RAW_VALUE, '0') = ''
+           OR (regexp_matches(RAW_VALUE, '^[0-9]{8}$') AND try_strptime(RAW_VALUE, '%Y%m%d') IS NOT NULL))
+"""
