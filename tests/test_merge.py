@@ -135,3 +135,17 @@ def test_hot_inserted_key_with_many_copies(spark):
     rows = fold.fact.where("K = 'hot'").collect()
     assert len(rows) == 300 and {(r.V, r.BATCH_ID, r.CREATED) for r in rows} == {(2, 2, 201)}
     assert fold.fact.count() == 300 + 600
+
+
+def test_failure_report_names_the_stopping_batch(spark):
+    from tidemark.plans.changes import catch_up_failures
+
+    base = table(spark, [("a", 0, "A0", -1, 100)])
+    src = staged(spark, [("a", 1, "A1", 1, 201, 1), ("a", 2, "A2", 2, 202, 2), ("a", 2, "A2", 2, 202, 2),
+                         ("b", 3, "B3", 3, 203, 3), ("b", 3, "B3", 3, 203, 3), ("b", 4, "B4", 4, 204, 4),
+                         ("b", 4, "B4", 4, 204, 4)])
+    pending = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)], "BATCH_ID long, APPLY_ORDER int")
+    got = catch_up_failures(BatchFold(base, src, SPEC), pending).collect()
+    assert [(r.BATCH_ID, r.K, r.SOURCE_ROWS, r.UNAPPLIED_BATCHES) for r in got] == [(2, "a", 2, 4)]
+    clean = BatchFold(base, staged(spark, [("a", 1, "A1", 1, 201, 1)]), SPEC)
+    assert catch_up_failures(clean, pending).count() == 0
