@@ -25,12 +25,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.lookups import checked_broadcast
 from tidemark.schema import STOCK_FACT, TableSpec
 
 # Position of a source batch in apply order (0 = the stored table).
 ORDER = "_APPLY_ORDER"
 # File datetime of a source batch, kept next to ORDER.
 DATA_DATETIME = "_DATA_DATETIME"
+# Most distinct staged keys broadcast to find their stored rows; past this the
+# stored table and the keys are both shuffled on the key.
+KEY_BROADCAST_MAX_ROWS = 5_000_000
 
 
 class MergeConflictError(RuntimeError):
@@ -64,11 +68,18 @@ class BatchFold:
         """Materialize a reused intermediate (reliable checkpoint) when enabled."""
         return df.checkpoint(eager=True) if self.materialize else df
 
+    @cached_property
+    def all_staged_keys(self) -> DataFrame:
+        """Distinct staged keys, broadcast when their count is under the bound,
+        so the stored table is scanned without being shuffled."""
+        keys = self.all_staged.select(*self.keys).distinct()
+        return checked_broadcast(keys, KEY_BROADCAST_MAX_ROWS)
+
     @cached_property
     def stored_hits(self) -> DataFrame:
         """Stored rows whose key is staged: the only stored rows the fold reads,
         taken with one scan of the stored table."""
-        return self._keep(self.base.join(self.all_staged.select(*self.keys).distinct(), self.keys, "left_semi"))
+        return self._keep(self.base.join(self.all_staged_keys, self.keys, "left_semi"))
 
     # ---- conflicts ----------------------------------------------------------------
     @cached_property
@@ -110,7 +121,9 @@ class BatchFold:
     # ---- fold ---------------------------------------------------------------------
     @cached_property
     def staged_keys(self) -> DataFrame:
-        return self.staged.select(*self.keys).distinct()
+        if self.failed_order is None:
+            return self.all_staged_keys
+        return checked_broadcast(self.staged.select(*self.keys).distinct(), KEY_BROADCAST_MAX_ROWS)
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -124,7 +137,7 @@ class BatchFold:
         )
         rows = stored.unionByName(self.staged.select(*self.spec.names, ORDER, DATA_DATETIME))
         base_order = rows.groupBy(*self.keys).agg(F.min(ORDER).alias("_BASE_ORDER"))
-        return self._keep(rows.join(base_order, self.keys))
+        return rows.join(base_order, self.keys)
 
     @cached_property
     def base_rows(self) -> DataFrame:
