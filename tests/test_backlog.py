@@ -41,3 +41,10 @@ def test_dependency_list_keeps_blanks_and_empties(spark):
     deps = spark.createDataFrame([("t", "a, b,,c")], DEPS)
     got = [(r.POSITION, r.UPSTREAM, r.IS_FIRST) for r in dependency_list(deps).collect()]
     assert got == [(1, "a", True), (2, " b", False), (3, "", False), (4, "c", False)]
+
+
+def test_explicit_start_overrides_the_watermark(spark):
+    rows = [("feed", 5), ("feed", 6), ("feed", 7), ("fact", 7)]
+    deps = spark.createDataFrame([("fact", "feed")], DEPS)
+    got = pending_batches(log(spark, rows), deps, "fact", start_after=5).orderBy("APPLY_ORDER").collect()
+    assert [(r.BATCH_ID, r.WATERMARK) for r in got] == [(6, 5), (7, 5)]

@@ -217,15 +217,18 @@ class StockPipeline:
         new_days = untouched.unionByName(touched.where(day.isin(days)).select(*STOCK_FACT.names))
         self.fact.overwrite_partitions(enforce_not_null(new_days, STOCK_FACT.required))
 
-    def pending(self) -> DataFrame:
-        return pending_batches(self.tracker.read(), self.config.read(), FACT_PROCESS)
+    def pending(self, start_after: int | None = None) -> DataFrame:
+        return pending_batches(self.tracker.read(), self.config.read(), FACT_PROCESS, start_after)
 
-    def catch_up(self) -> CatchUpReport:
+    def catch_up(self, start_after: int | None = None) -> CatchUpReport:
         """Apply every pending batch in order (stopping before a failing one),
         write the affected partitions, then log the applied batches and upsert
-        the daily counts."""
+        the daily counts.
+
+        ``start_after`` replaces the logged watermark, for example to reload
+        the batches a history reload wiped out."""
         started = now_utc()
-        pending = self.pending().checkpoint(eager=True)
+        pending = self.pending(start_after).checkpoint(eager=True)
         staged = stage_batches(self.inputs, pending, self.principal, self.as_of)
         fold = catch_up_fold(self.fact.read(), staged)
         failed = fold.failed_order
