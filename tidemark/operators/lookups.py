@@ -36,12 +36,13 @@ def lookup_version(
     start_col: str = "RECORD_EFF_START_DTTM",
     end_col: str = "RECORD_EFF_END_DTTM",
     default: int | None = None,
-    broadcast: bool | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Surrogate key of the version valid at ``ts`` (both bounds inclusive).
 
     A NULL bound never matches. Overlapping versions multiply rows. A miss
-    gives ``default`` (NULL when None).
+    gives ``default`` (NULL when None). With ``broadcast`` the dimension is
+    broadcast only when its row count is under the bound.
     """
     d = dim.select(
         F.col(id_col).alias("_v_id"),
@@ -49,10 +50,8 @@ def lookup_version(
         F.col(end_col).alias("_v_hi"),
         F.col(sk_col).alias(out),
     )
-    if broadcast is None:
+    if broadcast:
         d = checked_broadcast(d)
-    elif broadcast:
-        d = F.broadcast(d)
     cond = (F.col(key) == F.col("_v_id")) & F.col(ts).between(F.col("_v_lo"), F.col("_v_hi"))
     j = df.join(d, cond, "left").drop("_v_id", "_v_lo", "_v_hi")
     if default is not None:
