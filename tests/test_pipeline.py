@@ -109,3 +109,20 @@ def test_stored_catch_up_equals_the_folded_plan(spark, small_dir, caught_up):
     days = p.fact.read(with_partition=True).groupBy(STOCK_FACT.partition_col).count().collect()
     assert sum(r["count"] for r in days) == p.fact.read().count()
     assert all(r[STOCK_FACT.partition_col] is not None for r in days)
+
+
+def test_opt_in_latest_row_staging(spark, small_dir):
+    from tidemark.operators.backlog import pending_batches
+    from tidemark.plans.audits import feed_latest
+    from tidemark.plans.stock import stage_batches
+    from tidemark.sources.tables import read_stock_inputs
+
+    inputs = read_stock_inputs(spark, small_dir)
+    pending = pending_batches(inputs.process_log, inputs.process_deps, FACT_PROCESS)
+    staged = stage_batches(inputs, pending, dedup_latest=True)
+    keys = ["BATCH_ID", *STOCK_FACT.keys]
+    assert staged.groupBy(*keys).count().where("count > 1").count() == 0
+    latest = feed_latest(inputs.feed).join(pending.select("BATCH_ID").distinct(), "BATCH_ID", "left_semi")
+    pairs = pending.select("BATCH_ID", F.col("DATA_DATETIME").alias("SOURCE_FILEDATE"))
+    latest = latest.join(pairs, ["BATCH_ID", "SOURCE_FILEDATE"], "left_semi")
+    assert staged.select(*keys).distinct().count() == latest.count()
