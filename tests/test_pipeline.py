@@ -126,3 +126,59 @@ def test_opt_in_latest_row_staging(spark, small_dir):
     pairs = pending.select("BATCH_ID", F.col("DATA_DATETIME").alias("SOURCE_FILEDATE"))
     latest = latest.join(pairs, ["BATCH_ID", "SOURCE_FILEDATE"], "left_semi")
     assert staged.select(*keys).distinct().count() == latest.count()
+
+
+def test_stream_over_two_landings_and_a_failing_group(spark, small_dir):
+    import os
+    import shutil
+    import tempfile
+
+    from tidemark.operators.merge import DATA_DATETIME, ORDER, BatchFold
+    from tidemark.plans.stock import gate_feed, stage_feed
+    from tidemark.sources.tables import read_stock_inputs
+    from tidemark.streaming.upsert import arrival_order, resume_stream_upsert
+
+    feed = read_stock_inputs(spark, small_dir).feed
+    cut = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY BATCH_ID)")).first()[0]
+    landing = tempfile.mkdtemp(prefix="tidemark-landing-")
+    first, second = feed.where(F.col("BATCH_ID") <= cut), feed.where(F.col("BATCH_ID") > cut)
+    first.coalesce(1).write.parquet(f"{landing}/a")
+    h = run_stream_upsert(spark, small_dir, "test_landings", restarts=0, landing=f"{landing}/a",
+                          file_glob="*.parquet")
+    # The second landing arrives later: copied into the watched folder, it is the
+    # only new file the restarted stream sees.
+    second.coalesce(1).write.parquet(f"{landing}/b")
+    for f in os.listdir(f"{landing}/b"):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{landing}/b/{f}", f"{landing}/a/second-{f}")
+    resume_stream_upsert(h, f"{landing}/a")
+    assert h.commits.read().count() == 2
+
+    inputs = h.p.inputs
+
+    def ordered(rows, offset):
+        g = arrival_order(rows).select(F.col("BATCH_ID").alias("_gb"), F.col("SOURCE_FILEDATE").alias("_gf"),
+                                       (F.col(ORDER) + offset).alias(ORDER))
+        return rows.join(g, (F.col("BATCH_ID") == F.col("_gb")) & (F.col("SOURCE_FILEDATE") == F.col("_gf")))
+
+    n_first = first.select("BATCH_ID", "SOURCE_FILEDATE").distinct().count()
+    rows = ordered(first, 0).unionByName(ordered(second, n_first)).withColumn(DATA_DATETIME, F.col("SOURCE_FILEDATE"))
+    staged = stage_feed(gate_feed(rows), inputs, "svc_stock_loader", dt.datetime(2027, 1, 1), keep=(ORDER, DATA_DATETIME))
+    expected = BatchFold(history_rows(inputs), staged, STOCK_FACT, stop_at_conflict=False).fact
+    assert snapshot(h.p.fact.read()) == snapshot(expected)
+
+    # A group repeating a stored key (made up for the test) must fail the stream.
+    stored = h.p.fact.read().where("DISTRIBUTION_CENTER_ID = '0001'").first()
+    row = second.where(F.col("DQ_VALIDATION_FLAG") == "Yes").limit(1).withColumns({
+        "DC_IDENTIFIER": F.lit("0001"), "IDX": F.lit(stored.STOCK_SEQUENCE_NUM),
+        "SKU": F.lit(stored.ITEM_ID), "STATUS": F.lit(stored.STOCK_STATUS), "BATCH_ID": F.lit(99999).cast("long")})
+    row.unionByName(row).coalesce(1).write.parquet(f"{landing}/c")
+    for f in os.listdir(f"{landing}/c"):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{landing}/c/{f}", f"{landing}/a/third-{f}")
+    before = snapshot(h.p.fact.read())
+    with pytest.raises(Exception) as failure:
+        resume_stream_upsert(h, f"{landing}/a")
+    assert "several source rows" in str(failure.value)
+    h.p.fact.refresh()
+    assert snapshot(h.p.fact.read()) == before

@@ -142,6 +142,10 @@ class FactStore:
         df = self._scan[1]
         return df if with_partition else df.select(*self.spec.names)
 
+    def refresh(self) -> None:
+        """Forget the reused scan, so the next read lists the table again."""
+        self._scan = None
+
     def _write(self, df: DataFrame, path: str, dynamic: bool) -> None:
         write_partitioned(df, path, self.part_col, self.spec.keys, dynamic=dynamic)
         self._scan = None
