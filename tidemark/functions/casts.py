@@ -20,8 +20,9 @@ def round_half_away(c: Column) -> Column:
 def cast_numeric(c: Column | str, dtype: str = "long") -> Column:
     """Strict cast to ``long`` or ``double``.
 
-    Text is cast as it is (ANSI mode rejects text that is not a number). Decimal
-    and double input is rounded half away from zero before an integer cast.
+    Text is cast as it is: with ANSI mode on, text that is not a number fails
+    the job. Fractional input should go through :func:`cast_fraction_to_long`,
+    which rounds half away from zero first.
     """
     c = F.col(c) if isinstance(c, str) else c
     if dtype == "double":
