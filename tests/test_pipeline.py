@@ -182,3 +182,23 @@ def test_stream_over_two_landings_and_a_failing_group(spark, small_dir):
     assert "several source rows" in str(failure.value)
     h.p.fact.refresh()
     assert snapshot(h.p.fact.read()) == before
+
+
+def test_daily_counts_move_by_delta_and_match_a_recount(spark, small_dir, monkeypatch):
+    import tidemark.plans.stock as stock
+    from tidemark.operators.sinks import daily_counts
+
+    p = StockPipeline.open(spark, small_dir, "test_counts_delta")
+    p.load_history()
+    ids = sorted(r.BATCH_ID for r in p.pending().select("BATCH_ID").distinct().collect())
+    p.catch_up(start_after=ids[-6])
+    # A second run replays the whole backlog from an earlier id: the stored
+    # counts add up, so they move by the fold's delta and are never recounted.
+    def no_recount(*args, **kwargs):
+        raise AssertionError("recounted")
+
+    monkeypatch.setattr(stock, "daily_counts", no_recount)
+    p.catch_up(start_after=ids[0] - 1)
+    got = {(r.DAY_DATE, r.ROW_COUNT) for r in p.counts.read().collect()}
+    want = {(r.DAY_DATE, r.ROW_COUNT) for r in daily_counts(p.fact.read(), FACT_PROCESS).collect()}
+    assert got == want

@@ -200,7 +200,7 @@ class StockPipeline:
         fold = merge_batch(self.fact.read(), source)
         self._write_touched(fold)
 
-    def _write_touched(self, fold: BatchFold) -> None:
+    def _write_touched(self, fold: BatchFold) -> DataFrame | None:
         """Rewrite only the partition days holding an inserted or overwritten row.
 
         The new state of the staged keys is checkpointed once; the rest of each
@@ -210,12 +210,38 @@ class StockPipeline:
         touched = fold.touched.checkpoint(eager=True)
         days = [r[0] for r in touched.where("_CHANGED").select(day).distinct().collect()]
         if not days:
-            return
+            return touched
         part = STOCK_FACT.partition_col
         stored = self.fact.read(with_partition=True).where(F.col(part).isin(days)).select(*STOCK_FACT.names)
         untouched = stored.join(fold.staged_keys, STOCK_FACT.keys, "left_anti")
         new_days = untouched.unionByName(touched.where(day.isin(days)).select(*STOCK_FACT.names))
         self.fact.overwrite_partitions(enforce_not_null(new_days, STOCK_FACT.required))
+        return touched
+
+    def _update_counts(self, fold: BatchFold, touched: DataFrame, rows_before: int) -> None:
+        """Move the daily counts by the fold's change: +1 per new row state and
+        -1 per replaced stored row, by day of SOURCE_UPDATED_DATE. When the
+        stored counts do not add up to the table's rows before the run (first
+        run, or a run that stopped before its counts), recount the table."""
+        current = self.counts.read().where(F.col("TABLE_NAME") == FACT_PROCESS)
+        total = current.agg(F.sum("ROW_COUNT")).first()[0] or 0
+        if total != rows_before:
+            self.counts.replace_where("TABLE_NAME", FACT_PROCESS, daily_counts(self.fact.read(), FACT_PROCESS))
+            return
+        day = F.to_date(F.col("SOURCE_UPDATED_DATE")).alias("DAY_DATE")
+        new = touched.select(day, F.lit(1).alias("_d"))
+        old = fold.base_rows.where(F.col("_BASE_ORDER") == 0).select(day, F.lit(-1).alias("_d"))
+        delta = new.unionByName(old).groupBy("DAY_DATE").agg(F.sum("_d").alias("_d"))
+        merged = (
+            current.join(delta, "DAY_DATE", "full_outer")
+            .select(
+                F.lit(FACT_PROCESS).alias("TABLE_NAME"),
+                "DAY_DATE",
+                (F.coalesce(F.col("ROW_COUNT"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias("ROW_COUNT"),
+            )
+            .where(F.col("ROW_COUNT") > 0)
+        )
+        self.counts.replace_where("TABLE_NAME", FACT_PROCESS, merged)
 
     def pending(self, start_after: int | None = None) -> DataFrame:
         return pending_batches(self.tracker.read(), self.config.read(), FACT_PROCESS, start_after)
@@ -228,15 +254,16 @@ class StockPipeline:
         ``start_after`` replaces the logged watermark, for example to reload
         the batches a history reload wiped out."""
         started = now_utc()
+        rows_before = self.fact.read().count()
         pending = self.pending(start_after).checkpoint(eager=True)
         staged = stage_batches(self.inputs, pending, self.principal, self.as_of)
         fold = catch_up_fold(self.fact.read(), staged)
         failed = fold.failed_order
         applied = pending if failed is None else pending.where(F.col("APPLY_ORDER") < failed)
         assert_required(fold.staged, STOCK_FACT.required)
-        self._write_touched(fold)
+        touched = self._write_touched(fold)
         self.tracker.append(audit_rows(applied, FACT_PROCESS, started, now_utc()))
-        self.counts.upsert(daily_counts(self.fact.read(), FACT_PROCESS))
+        self._update_counts(fold, touched, rows_before)
         failed_pair = None
         if failed is not None:
             r = pending.where(F.col("APPLY_ORDER") == failed).first()

@@ -216,11 +216,20 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def replace_where(self, column: str, value, rows: DataFrame) -> None:
+        """Replace every row whose ``column`` equals ``value`` with ``rows``."""
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        kept = self.read().where(~(F.col(column) == F.lit(value)) | F.col(column).isNull())
+        self._swap(kept.unionByName(rows.select(*cols)))
+
+    def _swap(self, merged: DataFrame) -> None:
+        staging = self.workspace.staging("keyed")
+        merged.write.mode("overwrite").parquet(staging)
+        self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite").parquet(self.path)
+
     def upsert(self, rows: DataFrame) -> None:
         """Replace rows whose key is in ``rows``, keep all others, add the new ones."""
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         rows = rows.select(*cols)
         merged = self.read().join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        staging = self.workspace.staging("keyed")
-        merged.write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite").parquet(self.path)
+        self._swap(merged)
