@@ -202,3 +202,18 @@ def test_daily_counts_move_by_delta_and_match_a_recount(spark, small_dir, monkey
     got = {(r.DAY_DATE, r.ROW_COUNT) for r in p.counts.read().collect()}
     want = {(r.DAY_DATE, r.ROW_COUNT) for r in daily_counts(p.fact.read(), FACT_PROCESS).collect()}
     assert got == want
+
+
+def test_missing_pick_date_in_each_load(spark, small_dir):
+    from tidemark.operators.backlog import pending_batches
+    from tidemark.plans.stock import stage_batches
+    from tidemark.sources.tables import read_stock_inputs
+
+    inputs = read_stock_inputs(spark, small_dir)
+    legacy = history_rows(inputs).where(F.year("LAST_PICK_DATETIME") == 1)
+    assert legacy.count() > 0
+    assert {(r.LAST_PICK_DATE_SK, r.LAST_PICK_TIME_SK) for r in legacy.collect()} == {(-1, 0)}
+    pending = pending_batches(inputs.process_log, inputs.process_deps, FACT_PROCESS)
+    feed = stage_batches(inputs, pending).where(F.col("LAST_PICK_DATETIME").isNull())
+    assert feed.count() > 0
+    assert {(r.LAST_PICK_DATE_SK, r.LAST_PICK_TIME_SK) for r in feed.collect()} == {(None, None)}
