@@ -217,3 +217,14 @@ def test_missing_pick_date_in_each_load(spark, small_dir):
     feed = stage_batches(inputs, pending).where(F.col("LAST_PICK_DATETIME").isNull())
     assert feed.count() > 0
     assert {(r.LAST_PICK_DATE_SK, r.LAST_PICK_TIME_SK) for r in feed.collect()} == {(None, None)}
+
+
+def test_stored_expiry_matches_the_filter(spark, small_dir, caught_up):
+    from tidemark.operators.sinks import expire_partitions, expiry_day
+
+    p, *_ = caught_up
+    expected = snapshot(expire_partitions(p.fact.read(), dt.date(2028, 3, 1)))
+    p.fact.drop_partitions_before(expiry_day(dt.date(2028, 3, 1)))
+    stored = p.fact.read(with_partition=True)
+    assert stored.where(F.col(STOCK_FACT.partition_col) <= F.lit(dt.date(2020, 3, 1))).count() == 0
+    assert snapshot(stored) == expected
