@@ -75,13 +75,14 @@ def set_identities(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     length = prefix_length()
-    factors = mixed(np.arange(1, TREES * length + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mixed(np.arange(1, TREES * length + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
             shingles, sets = _sorted_sets(*shingle_sets(data, offsets))
             keys = np.zeros((end - first, TREES), np.uint64)
+            short = (shingles >> np.uint64(32)).astype(np.uint32)
             for i, factor in enumerate(factors):
-                lowest = _per_text((shingles * factor) >> np.uint64(16), sets, np.minimum)
+                lowest = _per_text(short * factor, sets, np.minimum)
                 keys[:, i // length] = mixed(keys[:, i // length] + lowest + np.uint64(i // length + 1))
             filled = np.diff(sets) > 0
             lists = pa.ListArray.from_arrays(
