@@ -232,7 +232,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     candidates = joined.groupBy("node").agg(F.sort_array(F.collect_set("place")).alias("places"))
     candidates = stage(candidates.join(nodes.drop("keys", "size"), "node"), "near-candidates")
 
-    texts = docs.select(F.col("doc_id").alias("_id"), "text").join(candidates, F.col("_id").eqNullSafe(F.col("doc_id")))
+    # The candidates grow with the input, so they are merged at any size and never broadcast.
+    texts = docs.select(F.col("doc_id").alias("_id"), "text").join(candidates.hint("merge"), F.col("_id").eqNullSafe(F.col("doc_id")))
     texts = texts.select("node", "copies", "places", "text")
     place = "array<struct<group: bigint, blocks: int>>"
     sets = texts.mapInArrow(_candidate_sets, f"node long, copies long, places {place}, shingles binary")
