@@ -76,8 +76,8 @@ def test_null_principal_fails_before_writing(spark, small_dir):
 
 def test_stream_restart_applies_nothing_twice(spark, small_dir):
     h = run_stream_upsert(spark, small_dir, "test_stream", restarts=1)
-    commits = h.commits.read()
-    assert commits.count() == commits.select("EPOCH_ID").distinct().count() >= 1
+    runs = h.p.runs.read().where("STATE = 'done'")
+    assert runs.count() == runs.select("RUN").distinct().count() >= 1
     groups = h.p.inputs.feed.select("BATCH_ID", "SOURCE_FILEDATE").distinct().count()
     audit = h.p.tracker.read().where(F.col("LOGGED_AT") >= F.lit(dt.datetime(2027, 1, 2)))
     assert audit.count() == groups
@@ -152,7 +152,7 @@ def test_stream_over_two_landings_and_a_failing_group(spark, small_dir):
         if f.endswith(".parquet"):
             shutil.copy(f"{landing}/b/{f}", f"{landing}/a/second-{f}")
     resume_stream_upsert(h, f"{landing}/a")
-    assert h.commits.read().count() == 2
+    assert h.p.runs.read().where("STATE = 'done'").count() == 2
 
     inputs = h.p.inputs
 
@@ -184,21 +184,15 @@ def test_stream_over_two_landings_and_a_failing_group(spark, small_dir):
     assert snapshot(h.p.fact.read()) == before
 
 
-def test_daily_counts_move_by_delta_and_match_a_recount(spark, small_dir, monkeypatch):
-    import tidemark.plans.stock as stock
+def test_daily_counts_match_a_recount_after_a_replay(spark, small_dir):
     from tidemark.operators.sinks import daily_counts
 
     p = StockPipeline.open(spark, small_dir, "test_counts_delta")
     p.load_history()
     ids = sorted(r.BATCH_ID for r in p.pending().select("BATCH_ID").distinct().collect())
     p.catch_up(start_after=ids[-6])
-    # A second run replays the whole backlog from an earlier id: the stored
-    # counts add up, so they move by the fold's delta and are never recounted.
-    def no_recount(*args, **kwargs):
-        raise AssertionError("recounted")
-
-    monkeypatch.setattr(stock, "daily_counts", no_recount)
-    p.catch_up(start_after=ids[0] - 1)
+    # A second run replays the whole backlog from an earlier id.
+    assert p.catch_up(start_after=ids[0] - 1).failed_batch is None
     got = {(r.DAY_DATE, r.ROW_COUNT) for r in p.counts.read().collect()}
     want = {(r.DAY_DATE, r.ROW_COUNT) for r in daily_counts(p.fact.read(), FACT_PROCESS).collect()}
     assert got == want

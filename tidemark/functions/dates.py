@@ -21,6 +21,15 @@ MISSING_DATETIME = dt.datetime(1, 1, 1)
 BAD_DATE = dt.date(1111, 11, 11)
 
 
+def datetime_literal(value: dt.datetime) -> Column:
+    """A datetime as a ``timestamp_ntz`` literal, whatever the session's time zone.
+
+    The literal is made from text: a Python datetime would pass through the time
+    zones of the Python process and of the session.
+    """
+    return F.expr(f"TIMESTAMP_NTZ'{value.replace(tzinfo=None).isoformat(sep=' ')}'")
+
+
 def missing_datetime() -> Column:
     """The year-0001 datetime sentinel as a ``timestamp_ntz`` literal."""
     return F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")
@@ -47,7 +56,10 @@ def date_key(ts: Column | str) -> Column:
 
 def time_key(ts: Column | str) -> Column:
     """12-hour clock text 'hh:mm:ss AM' of a timestamp; fractions are cut off."""
-    return F.date_format(_col(ts), "hh:mm:ss a")
+    ts = _col(ts).cast("timestamp_ntz")
+    hour = F.hour(ts)
+    parts = [F.lpad(n.cast("string"), 2, "0") for n in (F.pmod(hour + 11, F.lit(12)) + 1, F.minute(ts), F.second(ts))]
+    return F.concat(F.concat_ws(":", *parts), F.when(hour < 12, " AM").otherwise(" PM"))
 
 
 def is_blank_date_text(c: Column | str) -> Column:
@@ -94,4 +106,4 @@ def load_clock(as_of: dt.datetime | None = None) -> Column:
     """One load time for a whole statement, as a ``timestamp_ntz`` literal."""
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return datetime_literal(as_of)

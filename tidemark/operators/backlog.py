@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.dates import datetime_literal
 from tidemark.functions.keys import split_dependencies
 
 PENDING_SCHEMA = T.StructType(
@@ -126,9 +127,9 @@ def audit_rows(batches: DataFrame, process: str, started_at: dt.datetime,
         F.lit(process).alias("PROCESS"),
         F.col("DATA_DATETIME").cast("timestamp_ntz").alias("DATA_DATETIME"),
         F.col("BATCH_ID").cast("long").alias("BATCH_ID"),
-        F.lit(ended_at).cast("timestamp_ntz").alias("LOGGED_AT"),
-        F.lit(started_at).cast("timestamp_ntz").alias("STARTED_AT"),
-        F.lit(ended_at).cast("timestamp_ntz").alias("ENDED_AT"),
+        datetime_literal(ended_at).alias("LOGGED_AT"),
+        datetime_literal(started_at).alias("STARTED_AT"),
+        datetime_literal(ended_at).alias("ENDED_AT"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import cast_fraction_to_long
-from tidemark.functions.dates import missing_datetime, safe_compact_date, strict_compact_datetime, time_key
+from tidemark.functions.dates import load_clock, missing_datetime, safe_compact_date, strict_compact_datetime, time_key
 from tidemark.functions.hashing import row_hash
 from tidemark.functions.keys import clean_key, pad_key, sequence_key
 from tidemark.operators.lookups import (
@@ -159,7 +159,7 @@ def stamp_audit(df: DataFrame, batch_id: int | Column, principal: str | Column |
     when missing), both source users NULL, both load dates ``as_of``."""
     bid = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
     who = principal if isinstance(principal, Column) else F.lit(principal)
-    clock = F.lit(as_of).cast("timestamp_ntz")
+    clock = load_clock(as_of)
     out = df.withColumns(
         {
             "BATCH_ID": bid.cast("long"),

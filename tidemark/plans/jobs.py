@@ -49,7 +49,9 @@ SERVING_VIEW = "stock_fact_current"
 def _caught_up(spark: SparkSession, root: str, name: str) -> StockPipeline:
     p = StockPipeline.open(spark, root, name)
     p.load_history()
-    p.catch_up()
+    report = p.catch_up()
+    if report.failed_batch is not None:
+        raise RuntimeError(f"the catch-up stopped before batch {report.failed_batch}")
     return p
 
 

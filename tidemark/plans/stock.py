@@ -14,12 +14,14 @@ return lazy DataFrames; :class:`StockPipeline` owns the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.dates import safe_compact_date
+from tidemark.functions.dates import datetime_literal, safe_compact_date
 from tidemark.operators.backlog import audit_rows, now_utc, pending_batches
 from tidemark.operators.conform import (
     FEED_KEY,
@@ -155,6 +157,22 @@ def catch_up_fold(base: DataFrame, staged: DataFrame) -> BatchFold:
     return BatchFold(base, staged.checkpoint(eager=True), STOCK_FACT, stop_at_conflict=True)
 
 
+RUN_STATES = T.StructType([T.StructField("RUN", T.StringType()), T.StructField("STATE", T.StringType())])
+# What identifies a row of the process log.
+LOG_KEY = ["PROCESS", "BATCH_ID", "DATA_DATETIME", "STARTED_AT"]
+# Inserts and updates of the fact, by the micro-batch that applied them.
+CHANGES = T.StructType(
+    [
+        T.StructField("BATCH_ID", T.LongType()),
+        T.StructField("SOURCE_FILEDATE", T.TimestampNTZType()),
+        *(STOCK_FACT.struct(with_comments=False)[key] for key in STOCK_FACT.keys),
+        T.StructField("ACTION", T.StringType()),
+        T.StructField("HASH_HEX", T.StringType()),
+        T.StructField("EPOCH_ID", T.LongType()),
+    ]
+)
+
+
 @dataclass
 class CatchUpReport:
     applied: int
@@ -174,6 +192,8 @@ class StockPipeline:
         self.fact = FactStore(spark, workspace.path("stock_fact"), STOCK_FACT, workspace)
         self.tracker = LogTable(spark, workspace.path("process_log"), PROCESS_LOG)
         self.config = LogTable(spark, workspace.path("process_deps"), PROCESS_DEPS)
+        self.runs = LogTable(spark, workspace.path("run_states"), RUN_STATES)
+        self.changes = LogTable(spark, workspace.path("stream_changes"), CHANGES)
         self.counts = KeyedTable(spark, workspace.path("daily_counts"), DAILY_COUNTS,
                                  ["TABLE_NAME", "DAY_DATE"], workspace)
 
@@ -193,15 +213,63 @@ class StockPipeline:
         self.fact.replace(rows)
 
     def load_batch(self, batch_id: int, file_date: dt.datetime) -> None:
-        """Merge one batch; a conflict or a NULL required value fails before any write."""
+        """Merge one batch, log it and recount; a conflict or a NULL required
+        value fails before any write."""
+        self.finish_stopped_runs()
+        started = now_utc()
         source = batch_rows(self.inputs, batch_id, file_date, self.principal, self.as_of)
         source = source.checkpoint(eager=True)
         assert_required(source, STOCK_FACT.required)
         fold = merge_batch(self.fact.read(), source)
-        self._write_touched(fold)
+        pair = self.spark.range(1).select(F.lit(batch_id).alias("BATCH_ID"), datetime_literal(file_date).alias("DATA_DATETIME"))
+        self.apply_run(uuid.uuid4().hex, fold, audit_rows(pair, FACT_PROCESS, started, now_utc()))
 
-    def _write_touched(self, fold: BatchFold) -> DataFrame | None:
-        """Rewrite only the partition days holding an inserted or overwritten row.
+    def apply_run(self, run: str, fold: BatchFold, audit: DataFrame, changes: DataFrame | None = None) -> None:
+        """Store a run's results so that a stop at any point loses and repeats nothing.
+
+        The full new content of the touched days, the log rows and the change
+        rows are written beside the live tables first. Once the run is marked as
+        staged, they are copied over by steps that can be repeated.
+        """
+        parts = {"days": self._touched_days(fold), "audit": audit, "changes": changes}
+        for name, rows in parts.items():
+            if rows is not None:
+                rows.write.mode("overwrite").parquet(self._run_path(run, name))
+        self._mark(run, "staged")
+        self._finish(run)
+
+    def finish_stopped_runs(self) -> None:
+        """Complete runs that were staged but stopped before their end."""
+        states = self.runs.read().groupBy("RUN").agg(F.collect_set("STATE").alias("STATES"))
+        for row in states.where(~F.array_contains("STATES", "done")).collect():
+            self._finish(row["RUN"])
+
+    def has_run(self, run: str) -> bool:
+        return not self.runs.read().where(F.col("RUN") == run).isEmpty()
+
+    def _run_path(self, run: str, name: str) -> str:
+        return self.ws.path("runs", run, name)
+
+    def _mark(self, run: str, state: str) -> None:
+        self.runs.append(self.spark.range(1).select(F.lit(run).alias("RUN"), F.lit(state).alias("STATE")))
+
+    def _finish(self, run: str) -> None:
+        days = self.spark.read.schema(STOCK_FACT.struct(with_comments=False)).parquet(self._run_path(run, "days"))
+        if not days.isEmpty():
+            self.fact.overwrite_partitions(days)
+        audit = self.spark.read.schema(PROCESS_LOG).parquet(self._run_path(run, "audit"))
+        logged = self.tracker.read().select(*LOG_KEY)
+        self.tracker.append(audit.join(logged, LOG_KEY, "left_anti").select(*PROCESS_LOG.names))
+        changes = LogTable(self.spark, self._run_path(run, "changes"), CHANGES)
+        if changes.exists():
+            overwrite = changes.read().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            overwrite.partitionBy("EPOCH_ID").parquet(self.changes.path)
+        self.counts.replace_where("TABLE_NAME", FACT_PROCESS, daily_counts(self.fact.read(), FACT_PROCESS))
+        self._mark(run, "done")
+
+    def _touched_days(self, fold: BatchFold) -> DataFrame:
+        """Full new content of the partition days that hold an inserted or
+        overwritten row.
 
         The new state of the staged keys is checkpointed once; the rest of each
         touched day comes from a partition-pruned scan of the stored table.
@@ -209,61 +277,31 @@ class StockPipeline:
         day = F.to_date(F.col(STOCK_FACT.partition_source))
         touched = fold.touched.checkpoint(eager=True)
         days = [r[0] for r in touched.where("_CHANGED").select(day).distinct().collect()]
-        if not days:
-            return touched
         part = STOCK_FACT.partition_col
         stored = self.fact.read(with_partition=True).where(F.col(part).isin(days)).select(*STOCK_FACT.names)
         untouched = stored.join(fold.staged_keys, STOCK_FACT.keys, "left_anti")
         new_days = untouched.unionByName(touched.where(day.isin(days)).select(*STOCK_FACT.names))
-        self.fact.overwrite_partitions(enforce_not_null(new_days, STOCK_FACT.required))
-        return touched
-
-    def _update_counts(self, fold: BatchFold, touched: DataFrame, rows_before: int) -> None:
-        """Move the daily counts by the fold's change: +1 per new row state and
-        -1 per replaced stored row, by day of SOURCE_UPDATED_DATE. When the
-        stored counts do not add up to the table's rows before the run (first
-        run, or a run that stopped before its counts), recount the table."""
-        current = self.counts.read().where(F.col("TABLE_NAME") == FACT_PROCESS)
-        total = current.agg(F.sum("ROW_COUNT")).first()[0] or 0
-        if total != rows_before:
-            self.counts.replace_where("TABLE_NAME", FACT_PROCESS, daily_counts(self.fact.read(), FACT_PROCESS))
-            return
-        day = F.to_date(F.col("SOURCE_UPDATED_DATE")).alias("DAY_DATE")
-        new = touched.select(day, F.lit(1).alias("_d"))
-        old = fold.base_rows.where(F.col("_BASE_ORDER") == 0).select(day, F.lit(-1).alias("_d"))
-        delta = new.unionByName(old).groupBy("DAY_DATE").agg(F.sum("_d").alias("_d"))
-        merged = (
-            current.join(delta, "DAY_DATE", "full_outer")
-            .select(
-                F.lit(FACT_PROCESS).alias("TABLE_NAME"),
-                "DAY_DATE",
-                (F.coalesce(F.col("ROW_COUNT"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias("ROW_COUNT"),
-            )
-            .where(F.col("ROW_COUNT") > 0)
-        )
-        self.counts.replace_where("TABLE_NAME", FACT_PROCESS, merged)
+        return enforce_not_null(new_days, STOCK_FACT.required)
 
     def pending(self, start_after: int | None = None) -> DataFrame:
         return pending_batches(self.tracker.read(), self.config.read(), FACT_PROCESS, start_after)
 
     def catch_up(self, start_after: int | None = None) -> CatchUpReport:
         """Apply every pending batch in order (stopping before a failing one),
-        write the affected partitions, then log the applied batches and upsert
-        the daily counts.
+        write the affected partitions, then log the applied batches and recount
+        the days. A run that stopped midway is finished first.
 
         ``start_after`` replaces the logged watermark, for example to reload
         the batches a history reload wiped out."""
+        self.finish_stopped_runs()
         started = now_utc()
-        rows_before = self.fact.read().count()
         pending = self.pending(start_after).checkpoint(eager=True)
         staged = stage_batches(self.inputs, pending, self.principal, self.as_of)
         fold = catch_up_fold(self.fact.read(), staged)
         failed = fold.failed_order
         applied = pending if failed is None else pending.where(F.col("APPLY_ORDER") < failed)
         assert_required(fold.staged, STOCK_FACT.required)
-        touched = self._write_touched(fold)
-        self.tracker.append(audit_rows(applied, FACT_PROCESS, started, now_utc()))
-        self._update_counts(fold, touched, rows_before)
+        self.apply_run(uuid.uuid4().hex, fold, audit_rows(applied, FACT_PROCESS, started, now_utc()))
         failed_pair = None
         if failed is not None:
             r = pending.where(F.col("APPLY_ORDER") == failed).first()
@@ -287,21 +325,32 @@ def catch_up_state(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     return catch_up_fold(base, staged)
 
 
-_FOLDS: dict[tuple, BatchFold] = {}
+_FOLDS: dict[tuple, BatchFold | DataFrame] = {}
+
+
+def _input_state(spark: SparkSession, root: str) -> tuple:
+    """Names, sizes and times of the files that the catch-up reads."""
+    files = None
+    for name in ("stock_feed", "stock_legacy", "process_log", "process_deps", "item_dim", "site_dim"):
+        own = spark.read.parquet(f"{root}/{name}.parquet").select(
+            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("FILE")
+        )
+        files = own if files is None else files.union(own)
+    return tuple(files.distinct().agg(F.count("*"), F.bit_xor("FILE")).first())
 
 
 def shared_catch_up(spark: SparkSession, root: str, cut_after_batch: int | None = None) -> BatchFold:
-    """:func:`catch_up_state` memoized per Spark application and input root, so
-    several reports in one session share one checkpointed fold."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), cut_after_batch)
+    """:func:`catch_up_state`, kept for further reports of the session until an
+    input file changes."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), cut_after_batch, _input_state(spark, root))
     if key not in _FOLDS:
         _FOLDS[key] = catch_up_state(spark, root, cut_after_batch=cut_after_batch)
     return _FOLDS[key]
 
 
 def current_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The caught-up fact, checkpointed once per application and input root."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), "fact")
+    """The caught-up fact, kept like :func:`shared_catch_up`."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), "fact", _input_state(spark, root))
     if key not in _FOLDS:
         _FOLDS[key] = shared_catch_up(spark, root).fact.checkpoint(eager=True)
     return _FOLDS[key]

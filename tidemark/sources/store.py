@@ -55,7 +55,9 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -83,10 +85,26 @@ def write_partitioned(df: DataFrame, path: str, part_col: str, salt_cols: list[s
 
 
 VERSIONS = T.StructType(
-    [T.StructField("PATH", T.StringType()), T.StructField("CREATED_AT", T.TimestampNTZType())]
+    [T.StructField("PATH", T.StringType()), T.StructField("VERSION", T.LongType())]
 )
 
 
+class VersionLog:
+    """The folders that have held a table, numbered; the highest number is current."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.log = LogTable(spark, f"{path}/_versions", VERSIONS)
+
+    def current(self) -> tuple[int, str | None]:
+        row = self.log.read().orderBy(F.col("VERSION").desc(), F.col("PATH").desc()).first()
+        return (0, None) if row is None else (row["VERSION"], row["PATH"])
+
+    def switch_to(self, path: str) -> None:
+        row = self.spark.range(1).select(F.lit(path).alias("PATH"), F.lit(self.current()[0] + 1).alias("VERSION"))
+        self.log.append(row)
+
+
 class FactStore:
     """A type-1 fact stored as Parquet partitioned by day, in versions.
 
@@ -101,7 +119,7 @@ class FactStore:
         self.path = path.rstrip("/")
         self.spec = spec
         self.workspace = workspace
-        self.versions = LogTable(spark, f"{self.path}/_versions", VERSIONS)
+        self.versions = VersionLog(spark, self.path)
         self._scan: tuple[str, DataFrame] | None = None
 
     @property
@@ -121,10 +139,7 @@ class FactStore:
 
     def current_path(self) -> str | None:
         """Folder of the current version (a scalar read of the version log)."""
-        if not self.versions.exists():
-            return None
-        row = self.versions.read().orderBy(F.col("CREATED_AT").desc(), F.col("PATH").desc()).first()
-        return None if row is None else row["PATH"]
+        return self.versions.current()[1]
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -154,8 +169,7 @@ class FactStore:
         """Replace the whole table; readers see the new rows only once all are written."""
         path = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
         self._write(self.with_partition(df), path, dynamic=False)
-        stamp = F.current_timestamp().cast("timestamp_ntz")
-        self.versions.append(self.spark.range(1).select(F.lit(path).alias("PATH"), stamp.alias("CREATED_AT")))
+        self.versions.switch_to(path)
 
     def overwrite_partitions(self, df: DataFrame) -> None:
         """Replace only the partition days present in ``df`` (their full new
@@ -210,11 +224,13 @@ class KeyedTable:
         self.schema = schema
         self.keys = keys
         self.workspace = workspace
+        self.versions = VersionLog(spark, path)
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path, self.schema):
+        path = self.versions.current()[1]
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def replace_where(self, column: str, value, rows: DataFrame) -> None:
         """Replace every row whose ``column`` equals ``value`` with ``rows``."""
@@ -223,9 +239,9 @@ class KeyedTable:
         self._swap(kept.unionByName(rows.select(*cols)))
 
     def _swap(self, merged: DataFrame) -> None:
-        staging = self.workspace.staging("keyed")
-        merged.write.mode("overwrite").parquet(staging)
-        self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite").parquet(self.path)
+        path = f"{self.path}/v-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(path)
+        self.versions.switch_to(path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace rows whose key is in ``rows``, keep all others, add the new ones."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.dates import datetime_literal
 from tidemark.schema import PROCESS_DEPS, PROCESS_LOG
 
 _L, _S, _D, _TS = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampNTZType()
@@ -77,7 +78,7 @@ def scan_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def scan_batch(raw: DataFrame, batch_id: int | Column, file_date: dt.datetime | Column) -> DataFrame:
     """Rows of one landed batch: both the batch id and the file datetime must match."""
     bid = batch_id if isinstance(batch_id, Column) else F.lit(batch_id).cast("long")
-    fdt = file_date if isinstance(file_date, Column) else F.lit(file_date).cast("timestamp_ntz")
+    fdt = file_date if isinstance(file_date, Column) else datetime_literal(file_date)
     return raw.where((F.col("BATCH_ID") == bid) & (F.col("SOURCE_FILEDATE") == fdt))
 
 
