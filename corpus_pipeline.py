@@ -14,9 +14,12 @@ from tidemark.llm.token_files import tokenized
 
 
 def _matching(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of docs whose doc_id is chosen, null included."""
+    """Rows of docs whose doc_id is chosen, null included.
+
+    The choice grows with the documents, so it is merged at any size.
+    """
     chosen = stage(chosen.select(F.col("doc_id").alias("_id")).distinct(), "chosen-documents")
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return docs.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", F.size(word_array(F.col("text"))).alias("size"))
     copies = mix_sources(sized).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("copies"))
     copies = stage(copies.filter("copies > 0"), "mix-copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    taken = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
     repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 

@@ -13,7 +13,7 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 SLOTS = 1024
 SHARE_BITS, LEAD_BITS, TAIL_BITS = 12, 16, 8
 LOWER_BITS = LEAD_BITS + TAIL_BITS
@@ -121,12 +121,13 @@ def encode_blocks(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
     blocks = -(-len(ids) // BLOCK_IDS)
     if not blocks:
         return [], []
-    padded = np.zeros((blocks, BLOCK_IDS), np.int64)
+    padded = np.zeros((blocks, BLOCK_IDS), np.uint16)
     padded.ravel()[: len(ids)] = ids
     model = _Model(blocks)
     low, width = np.zeros(blocks, U), np.full(blocks, np.iinfo(U).max)
     words, used = np.zeros((blocks, 3 * BLOCK_IDS + 8), np.uint16), np.zeros(blocks, np.int64)
-    for column in np.ascontiguousarray(padded.T):
+    for step in range(BLOCK_IDS):
+        column = padded[:, step].astype(np.int64)
         model.predict()
         low, width = _narrow(low, width, *model.interval(column))
         at = None
@@ -148,8 +149,8 @@ def encode_blocks(ids: np.ndarray) -> tuple[list[bytes], list[int]]:
 def decode_blocks(coded: list[bytes], sums: list[int], count: int) -> np.ndarray:
     """Ids of coded blocks; a block whose checksum differs raises ValueError."""
     if not coded:
-        return np.zeros(0, np.int64)
-    words = np.zeros((len(coded), max(map(len, coded)) // 2 + 8), U)
+        return np.zeros(0, np.uint16)
+    words = np.zeros((len(coded), max(map(len, coded)) // 2 + 8), np.uint16)
     for row, block in zip(words, coded):
         row[: len(block) // 2] = np.frombuffer(block, "<u2")
     model = _Model(len(coded))
@@ -157,20 +158,21 @@ def decode_blocks(coded: list[bytes], sums: list[int], count: int) -> np.ndarray
     for i in range(4):
         code = code << WORD | words[:, i]
     used = np.full(len(coded), 4)
-    ids = np.zeros((BLOCK_IDS, len(coded)), np.int64)
+    ids = np.zeros((len(coded), BLOCK_IDS), np.uint16)
     for i in range(BLOCK_IDS):
         model.predict()
         value = np.minimum((code - low) // (width >> U(TOTAL_BITS)), U((1 << TOTAL_BITS) - 1)).view(np.int64)
-        ids[i] = model.id_at(value)
-        low, width = _narrow(low, width, *model.interval(ids[i]))
+        column = model.id_at(value)
+        ids[:, i] = column
+        low, width = _narrow(low, width, *model.interval(column))
         at = None
         while len(at := _settled(low, width, at)):
             code[at] = code[at] << WORD | words[at, used[at]]
             used[at] = np.minimum(used[at] + 1, words.shape[1] - 1)
             low[at] <<= WORD
             width[at] <<= WORD
-        model.learn(ids[i])
-    plain = ids.T.ravel()[:count]
+        model.learn(column)
+    plain = ids.ravel()[:count]
     for i, expected in enumerate(sums):
         if crc32(plain[i * BLOCK_IDS : (i + 1) * BLOCK_IDS].astype("<u4").tobytes()) != expected:
             raise ValueError(f"block {i} is damaged: its checksum differs")

@@ -18,9 +18,9 @@ from tidemark.llm.staging import new_path
 
 END_ID = 1
 #: Ids after which a segment (one row of the files) ends, with the document that reaches it.
-SEGMENT_IDS = 2_000_000
+SEGMENT_IDS = 1_000_000
 #: Words whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 SEGMENT = "part int, start long, n_ids long, doc_ids array<{id_type}>, lengths array<int>, sums array<long>, blocks array<binary>"
 
@@ -98,12 +98,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             first = 0
             while first < len(texts):
                 run, chars = [], 0
-                while first + len(run) < len(texts) and chars < 1 << 20:
+                while first + len(run) < len(texts) and chars < 1 << 19:
                     run.append(texts[first + len(run)].as_py() or "")
                     chars += len(run[-1])
                 found, sizes = encoder.encode(run)
                 doc_ids.append(batch.column("doc_id").slice(first, len(run)))
-                ids.append(found)
+                ids.append(found.astype(np.uint16))
                 lengths.append(sizes)
                 size += len(found)
                 first += len(run)
