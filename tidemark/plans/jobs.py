@@ -46,7 +46,8 @@ PARTITION_RANGE = (dt.date(2026, 12, 1), dt.date(2026, 12, 7))
 SERVING_VIEW = "stock_fact_current"
 
 
-def _caught_up(spark: SparkSession, root: str, name: str) -> StockPipeline:
+def caught_up(spark: SparkSession, root: str, name: str) -> StockPipeline:
+    """A pipeline after the history load and the whole catch-up; raises if that stopped early."""
     p = StockPipeline.open(spark, root, name)
     p.load_history()
     report = p.catch_up()
@@ -72,23 +73,23 @@ def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
 
 def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
     """Apply every pending batch on top of the history load; return the stored fact."""
-    return _caught_up(spark, root, "backlog_catch_up").fact.read()
+    return caught_up(spark, root, "backlog_catch_up").fact.read()
 
 
 def publish_serving_view(spark: SparkSession, root: str) -> DataFrame:
     """The caught-up fact without its hash, published as a named view."""
-    fact = _caught_up(spark, root, "serving_view").fact.read()
+    fact = caught_up(spark, root, "serving_view").fact.read()
     return serving_view(fact, SERVING_VIEW)
 
 
 def daily_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """The persistent per-day counts table after the catch-up."""
-    return _caught_up(spark, root, "daily_row_counts").counts.read()
+    return caught_up(spark, root, "daily_row_counts").counts.read()
 
 
 def write_daily_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Rows per stored partition day of the caught-up fact."""
-    p = _caught_up(spark, root, "write_daily_partitions")
+    p = caught_up(spark, root, "write_daily_partitions")
     part = STOCK_FACT.partition_col
     return (
         p.fact.read(with_partition=True)
@@ -99,14 +100,14 @@ def write_daily_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def expire_old_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Remove partitions past their lifetime from the caught-up fact."""
-    p = _caught_up(spark, root, "expire_partitions")
+    p = caught_up(spark, root, "expire_partitions")
     p.fact.drop_partitions_before(expiry_day(EXPIRY_AS_OF))
     return p.fact.read()
 
 
 def read_stock_range(spark: SparkSession, root: str) -> DataFrame:
     """Serving columns of a bounded range of partition days (pruned at the scan)."""
-    p = _caught_up(spark, root, "read_partition_range")
+    p = caught_up(spark, root, "read_partition_range")
     rows = read_partition_range(p.fact.read(with_partition=True), *PARTITION_RANGE,
                                 part_col=STOCK_FACT.partition_col)
     return serving_view(rows)
