@@ -32,9 +32,9 @@ from tidemark.schema import STOCK_FACT, TableSpec
 ORDER = "_APPLY_ORDER"
 # File datetime of a source batch, kept next to ORDER.
 DATA_DATETIME = "_DATA_DATETIME"
-# Most distinct staged keys broadcast to find their stored rows; past this the
-# stored table and the keys are both shuffled on the key.
-KEY_BROADCAST_MAX_ROWS = 5_000_000
+# Most distinct staged keys broadcast to find their stored rows, some 50 MB of
+# them; past this the stored table and the keys are both shuffled on the key.
+KEY_BROADCAST_MAX_ROWS = 500_000
 
 
 class MergeConflictError(RuntimeError):

@@ -50,6 +50,10 @@ def caught_up(spark: SparkSession, root: str, name: str) -> StockPipeline:
     """A pipeline after the history load and the whole catch-up; raises if that stopped early."""
     p = StockPipeline.open(spark, root, name)
     p.load_history()
+    return _fully_caught_up(p)
+
+
+def _fully_caught_up(p: StockPipeline) -> StockPipeline:
     report = p.catch_up()
     if report.failed_batch is not None:
         raise RuntimeError(f"the catch-up stopped before batch {report.failed_batch}")
@@ -76,6 +80,17 @@ def backlog_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return caught_up(spark, root, "backlog_catch_up").fact.read()
 
 
+def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A catch-up that stops after its data and before its log rows, and the one that finishes it.
+
+    The second pipeline knows only the tables that the first has stored."""
+    stopped = StockPipeline.open(spark, root, "resume_after_stop")
+    stopped.load_history()
+    run, _ = stopped.stage_catch_up()
+    stopped.store_days(run)
+    return _fully_caught_up(StockPipeline(spark, stopped.inputs, stopped.ws)).fact.read()
+
+
 def publish_serving_view(spark: SparkSession, root: str) -> DataFrame:
     """The caught-up fact without its hash, published as a named view."""
     fact = caught_up(spark, root, "serving_view").fact.read()

@@ -35,7 +35,7 @@ from tidemark.operators.conform import (
 from tidemark.operators.dedup import dedup_by_priority
 from tidemark.operators.filters import legacy_retention_filter, quality_gate, retention_filter
 from tidemark.operators.lookups import checked_broadcast, join_status_rank
-from tidemark.operators.merge import DATA_DATETIME, ORDER, BatchFold, merge_batch
+from tidemark.operators.merge import DATA_DATETIME, KEY_BROADCAST_MAX_ROWS, ORDER, BatchFold, merge_batch
 from tidemark.operators.sinks import assert_required, daily_counts, enforce_not_null
 from tidemark.schema import DAILY_COUNTS, PROCESS_DEPS, PROCESS_LOG, STOCK_FACT
 from tidemark.sources.store import FactStore, KeyedTable, LogTable, Workspace
@@ -220,10 +220,15 @@ class StockPipeline:
         source = batch_rows(self.inputs, batch_id, file_date, self.principal, self.as_of)
         source = source.checkpoint(eager=True)
         assert_required(source, STOCK_FACT.required)
-        fold = merge_batch(self.fact.read(), source)
+        fold = merge_batch(self.stored_for(source), source)
         pair = self.spark.range(1).select(F.lit(batch_id).alias("BATCH_ID"), datetime_literal(file_date).alias("DATA_DATETIME"))
         self.apply_run(uuid.uuid4().hex, fold, audit_rows(pair, FACT_PROCESS, started, now_utc()))
 
+    def stored_for(self, staged: DataFrame) -> DataFrame:
+        """The part of the stored fact that staged rows can meet."""
+        keys = staged.select(*STOCK_FACT.keys).distinct()
+        return self.fact.holding(checked_broadcast(keys, KEY_BROADCAST_MAX_ROWS))
+
     def apply_run(self, run: str, fold: BatchFold, audit: DataFrame, changes: DataFrame | None = None) -> None:
         """Store a run's results so that a stop at any point loses and repeats nothing.
 
@@ -231,12 +236,15 @@ class StockPipeline:
         rows are written beside the live tables first. Once the run is marked as
         staged, they are copied over by steps that can be repeated.
         """
+        self._stage_run(run, fold, audit, changes)
+        self._finish(run)
+
+    def _stage_run(self, run: str, fold: BatchFold, audit: DataFrame, changes: DataFrame | None = None) -> None:
         parts = {"days": self._touched_days(fold), "audit": audit, "changes": changes}
         for name, rows in parts.items():
             if rows is not None:
                 rows.write.mode("overwrite").parquet(self._run_path(run, name))
         self._mark(run, "staged")
-        self._finish(run)
 
     def finish_stopped_runs(self) -> None:
         """Complete runs that were staged but stopped before their end."""
@@ -253,10 +261,14 @@ class StockPipeline:
     def _mark(self, run: str, state: str) -> None:
         self.runs.append(self.spark.range(1).select(F.lit(run).alias("RUN"), F.lit(state).alias("STATE")))
 
-    def _finish(self, run: str) -> None:
+    def store_days(self, run: str) -> None:
+        """Copy a staged run's days into the fact, the first step of finishing it."""
         days = self.spark.read.schema(STOCK_FACT.struct(with_comments=False)).parquet(self._run_path(run, "days"))
         if not days.isEmpty():
             self.fact.overwrite_partitions(days)
+
+    def _finish(self, run: str) -> None:
+        self.store_days(run)
         audit = self.spark.read.schema(PROCESS_LOG).parquet(self._run_path(run, "audit"))
         logged = self.tracker.read().select(*LOG_KEY)
         self.tracker.append(audit.join(logged, LOG_KEY, "left_anti").select(*PROCESS_LOG.names))
@@ -293,20 +305,27 @@ class StockPipeline:
 
         ``start_after`` replaces the logged watermark, for example to reload
         the batches a history reload wiped out."""
+        run, report = self.stage_catch_up(start_after)
+        self._finish(run)
+        return report
+
+    def stage_catch_up(self, start_after: int | None = None) -> tuple[str, CatchUpReport]:
+        """Everything of :meth:`catch_up` up to its staged results; returns the run's name too."""
         self.finish_stopped_runs()
         started = now_utc()
         pending = self.pending(start_after).checkpoint(eager=True)
-        staged = stage_batches(self.inputs, pending, self.principal, self.as_of)
-        fold = catch_up_fold(self.fact.read(), staged)
+        staged = stage_batches(self.inputs, pending, self.principal, self.as_of).checkpoint(eager=True)
+        fold = BatchFold(self.stored_for(staged), staged, STOCK_FACT, stop_at_conflict=True)
         failed = fold.failed_order
         applied = pending if failed is None else pending.where(F.col("APPLY_ORDER") < failed)
         assert_required(fold.staged, STOCK_FACT.required)
-        self.apply_run(uuid.uuid4().hex, fold, audit_rows(applied, FACT_PROCESS, started, now_utc()))
+        run = uuid.uuid4().hex
+        self._stage_run(run, fold, audit_rows(applied, FACT_PROCESS, started, now_utc()))
         failed_pair = None
         if failed is not None:
             r = pending.where(F.col("APPLY_ORDER") == failed).first()
             failed_pair = (r["BATCH_ID"], r["DATA_DATETIME"])
-        return CatchUpReport(applied.count(), failed_pair)
+        return run, CatchUpReport(applied.count(), failed_pair)
 
 
 # ---- lazy state shared by the reports ----------------------------------------------

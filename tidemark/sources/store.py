@@ -157,6 +157,16 @@ class FactStore:
         df = self._scan[1]
         return df if with_partition else df.select(*self.spec.names)
 
+    def holding(self, keys: DataFrame) -> DataFrame:
+        """All rows of the days that hold one of ``keys``.
+
+        The days are found by a scan of the key columns alone, so a merge reads
+        the other columns only where it can change something."""
+        stored = self.read(with_partition=True)
+        found = stored.select(*self.spec.keys, self.part_col).join(keys, self.spec.keys, "left_semi")
+        days = [row[0] for row in found.select(self.part_col).distinct().collect()]
+        return stored.where(F.col(self.part_col).isin(days)).select(*self.spec.names)
+
     def refresh(self) -> None:
         """Forget the reused scan, so the next read lists the table again."""
         self._scan = None
