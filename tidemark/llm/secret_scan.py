@@ -20,11 +20,17 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+#: 20 characters or more, with a digit and letters of both cases in them or close behind.
+OPAQUE = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})"
+    + "".join(rf"(?=[^\s]{{0,80}}[{kind}]|[A-Za-z0-9+/_-]*[{kind}])" for kind in ("0-9", "A-Z", "a-z"))
+    + r"[A-Za-z0-9+/_-]++={0,2}(?![A-Za-z0-9+/_=-])"
+)
 
 #: Parts of a credential that are too common to report alone: kind -> role and pattern.
 PARTS = {
     "user": ("identifier", re.compile(r"(?<![A-Za-z0-9])(?:user(?:name)?|login|client_?id|account)\x20*[:=]\x20*[^\s,;\"']{3,}", re.I | re.A)),
-    "opaque": ("secret", re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s]{0,80}[0-9])(?=[^\s]{0,80}[A-Z])(?=[^\s]{0,80}[a-z])[A-Za-z0-9+/_-]{20,80}={0,2}(?![A-Za-z0-9+/_=-])")),
+    "opaque": ("secret", OPAQUE),
     "endpoint": ("endpoint", re.compile(r"(?:https?|ftp|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{3,}")),
 }
 PART_HINTS = {"user": ("user", "login", "client", "account"), "endpoint": ("://",), "opaque": ()}
