@@ -42,6 +42,15 @@ def test_every_match_within_the_budget_is_found():
         assert index.matches(text) == ({7: truth} if truth <= budget else {}), seed
 
 
+def test_a_phrase_repeated_in_the_item_hides_no_match():
+    phrase = ITEM[:14]
+    item = (ITEM[:30] + phrase + ITEM[44:] + " again")[:100]
+    index = ItemIndex([(7, item)], 0.06)
+    changed = "".join("#" if i in (5, 20, 29) else char for i, char in enumerate(item))
+    assert index.matches(f"some words {changed} and more") == {7: 3}
+    assert index.matches(f"{phrase} {item[:60]} {changed}") == {7: 3}
+
+
 def test_odd_rows(spark):
     items = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, None), (3, "  "), (4, "exact only")], "item_id long, text string")
     rows = [(1, None), (2, ""), (3, "A " + ITEM.upper().replace(" ", "\n ")), (3, "A " + ITEM), (4, "exact  ONLY"), (5, "exact onl"), (6, "pad " * 100_000 + ITEM)]

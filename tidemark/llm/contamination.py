@@ -74,19 +74,22 @@ class ItemIndex:
     def matches(self, text: str) -> dict[int, int]:
         """Item key -> fewest edits, for the items found within their budget."""
         found: dict[int, int] = {}
-        checked: dict[int, int] = {}
+        # Checked starts by item and stretch of text; a stretch is too short for two.
+        checked: dict[tuple[int, int], int] = {}
         for end, owners in self.hits.iter(text):
             for i, offset in owners:
                 key, item, edits = self.items[i]
                 start = end - offset
-                if found.get(key) == 0 or i in checked and start - checked[i] <= edits:
+                stretch = start // (edits + 1)
+                near = (checked.get((i, stretch + step)) for step in (-1, 0, 1))
+                if found.get(key) == 0 or any(other is not None and abs(start - other) <= edits for other in near):
                     continue
                 if text.startswith(item, max(start, 0)):
                     found[key] = 0
                     continue
-                # The margin covers every match through a later hit that is skipped above.
+                # The margin covers every match through another hit that is skipped above.
                 distance = best_distance(item, text[max(0, start - 2 * edits) : start + len(item) + 2 * edits])
-                checked[i] = start
+                checked[i, stretch] = start
                 if distance <= edits:
                     found[key] = min(distance, found.get(key, distance))
         return found
