@@ -2,7 +2,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from tidemark.llm.repeats import PASSAGE, remove_repeated_passages
+from tidemark.llm.repeats import PASSAGE, removal_counts, remove_repeated_passages
 
 
 def by_hand(texts):
@@ -41,16 +41,23 @@ def test_result_equals_counting_every_string(spark):
     texts += [texts[20]] * 12
     rows = [(i, text, "x") for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, content string").repartition(3)
-    got = {row.doc_id: tuple(row)[1:] for row in remove_repeated_passages(docs).collect()}
+    found = remove_repeated_passages(docs).persist()
+    got = {row.doc_id: tuple(row)[1:] for row in removal_counts(found).collect()}
     want = by_hand(texts)
     assert len(got) == len(texts)
     for i, result in enumerate(want):
         assert got[i] == result, i
+    for row in found.collect():
+        data, end = (texts[row.doc_id] or "").encode(), 0
+        kept = b""
+        for span in row.removed:
+            kept, end = kept + data[end : span.start], span.end
+        assert row.kept == kept + data[end:], row.doc_id
 
 
 def test_repeated_ids_and_no_rows(spark):
     text = prose(random.Random(4), 900)
     docs = spark.createDataFrame([(1, text), (1, text), (None, text[200:]), (None, "x")], "doc_id long, text string")
-    got = sorted(row.n_removed for row in remove_repeated_passages(docs).collect())
+    got = sorted(row.n_removed for row in removal_counts(remove_repeated_passages(docs)).collect())
     assert got == sorted([len(text.encode()), len(text.encode()), len(text[200:].encode()), 0])
     assert remove_repeated_passages(docs.limit(0)).count() == 0

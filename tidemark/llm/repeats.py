@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +83,6 @@ def _cell_lists(found: dict[str, np.ndarray], texts: int) -> pa.Array:
 def _first_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, offsets in text_chunks(batch.column("text")):
-            digests = [sha256(data[a:b]) for a, b in zip(offsets, offsets[1:])]
             sums = prefix_sums(data)
             found = cells(sums, offsets, *anchors(sums, offsets), WIDTHS[0])
             yield pa.RecordBatch.from_arrays(
@@ -92,10 +90,9 @@ def _first_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("doc_id").slice(first, end - first),
                     batch.column("content").slice(first, end - first),
                     pa.array(np.diff(offsets)),
-                    pa.array([d.hexdigest() for d in digests]),
                     _cell_lists(found, end - first),
                 ],
-                ["doc_id", "content", "n_bytes", "sha256", "cells"],
+                ["doc_id", "content", "n_bytes", "cells"],
             )
 
 
@@ -140,30 +137,27 @@ def _judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        removed, kept = [], []
         for text, runs in zip(batch.column("text"), batch.column("runs")):
-            data, kept, removed, spans, end = (text.as_py() or "").encode(), sha256(), 0, 0, 0
-            for run in sorted((r["first"], r["last"] + PASSAGE) for r in runs.as_py() or []):
-                if run[0] > end or not spans:
-                    kept.update(data[end : run[0]])
-                    spans, end = spans + 1, run[0]
-                removed += max(0, run[1] - end)
-                end = max(end, run[1])
-            kept.update(data[end:])
-            rows.append((removed, spans, kept.hexdigest()))
-        removed, spans, digests = zip(*rows, strict=True) if rows else ([], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("content"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests, pa.string())],
-            ["content", "n_removed", "n_spans", "kept_sha256"],
-        )
+            data, spans = (text.as_py() or "").encode(), []
+            for first, end in sorted((r["first"], r["last"] + PASSAGE) for r in runs.as_py() or []):
+                if spans and first <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(end, spans[-1]["end"])
+                else:
+                    spans.append({"start": first, "end": end})
+            removed.append(spans)
+            kept.append(b"".join(data[a:b] for a, b in zip([0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(data)])))
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(removed, span), pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove each byte that lies in a PASSAGE-byte string found at another place too.
 
     Texts are UTF-8 bytes, a null is empty, and matches never cross texts.
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept_sha256 of
-    the remaining bytes, one row per input row.
+    Returns doc_id, removed (start and end of each removed run, in bytes) and kept
+    (the remaining bytes, in which a cut can split a character), one row per
+    input row.
 
     Strings are compared by 64-bit hashes. Each possible string is tied to an
     anchor inside it, and whole neighbourhoods of anchors are judged before
@@ -173,9 +167,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, content long, n_bytes long, sha256 string, cells array<{CELL}>"
+    schema = f"doc_id {id_type}, content long, n_bytes long, cells array<{CELL}>"
     texts = stage(docs.mapInArrow(_first_cells, schema), "repeat-texts")
-    copies = stage(texts.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("one_id")), "repeat-copies")
+    copies = texts.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("one_id"), F.min("n_bytes").alias("n_bytes"))
+    copies = stage(copies, "repeat-copies")
     runs, open_ = _judged(texts.select("content", F.inline("cells")))
     candidates = runs.select("content").union(open_.select("content")).distinct().join(copies, "content").alias("c")
     chosen = (F.col("d.content") == F.col("c.content")) & F.col("doc_id").eqNullSafe(F.col("one_id"))
@@ -185,20 +180,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         finer = bodies.join(places, "content").mapInArrow(_refined(width), f"content long, cells array<{CELL}>")
         found, open_ = _judged(finer.select("content", F.inline("cells")))
         runs = runs.union(found)
-    lists = runs.groupBy("content").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    schema = "content long, n_removed long, n_spans long, kept_sha256 string"
-    results = bodies.join(lists, "content").mapInArrow(_without_runs, schema).dropDuplicates(["content"])
-    results = stage(copies.join(results, "content", "left").drop("one_id"), "repeat-results")
-    copied = (F.col("copies") > 1) & (F.col("n_bytes") >= PASSAGE)
-    return texts.drop("cells").join(results, "content").select(
+    copied = copies.filter((F.col("copies") > 1) & (F.col("n_bytes") >= PASSAGE))
+    runs = runs.union(copied.select("content", F.lit(0).alias("first"), (F.col("n_bytes") - PASSAGE).cast("int").alias("last")))
+    lists = stage(runs.groupBy("content").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeat-runs")
+    # The runs grow with the documents, so they are merged at any size.
+    joined = docs.join(lists.hint("merge"), "content", "left").select("doc_id", "text", "runs")
+    return joined.mapInArrow(_without_runs, f"doc_id {id_type}, removed array<struct<start: bigint, end: bigint>>, kept binary")
+
+
+def removal_counts(found: DataFrame) -> DataFrame:
+    """Bytes, removed bytes and removed runs of each text, and a digest of what remains."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
         "doc_id",
-        "n_bytes",
-        F.when(copied, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copied, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(copied, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's bytes without the passages that are repeated in the corpus."""
-    return remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """What the removal of passages repeated in the corpus takes from every document."""
+    return removal_counts(remove_repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet")))
