@@ -55,6 +55,15 @@ def test_limits_follow_the_group_and_keep_its_usual_documents(spark):
     assert got == {(r[0], r[0] != 2000) for r in rows}
 
 
+def test_repeated_lines_are_measured_against_all_lines(spark):
+    # Made-up documents: in the last one 29 of 70 lines repeat the short one before.
+    texts = [prose(i) for i in range(300)]
+    texts.append("\n".join([*(prose(1000 + i, 20) for i in range(40)), *["read more"] * 30]))
+    docs = spark.createDataFrame([(i, text, "en", "p") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
+    assert not got[300].base_failed and [i for i, r in got.items() if not r.kept] == [300]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert apply_quality_rules(docs).count() == 0

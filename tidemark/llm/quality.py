@@ -13,7 +13,7 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 #: Measured share -> how far a document may always exceed its group's quartile,
 #: so that groups of uniform texts don't reject every small deviation.
-SLACK = {"word_length": 2.0, "symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.3}
+SLACK = {"word_length": 2.0, "symbol_share": 0.02, "dup_line_share": 0.3, "repeat_share": 0.3}
 
 
 def word_array(text: Column) -> Column:
@@ -40,6 +40,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         {
             "n_words": F.size(words).cast("long"),
             "word_chars": F.length(F.array_join(words, "")).cast("long"),
+            "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "_windows": F.slice(
                 F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))),
@@ -76,7 +77,7 @@ def _shares() -> dict[str, Column]:
     return {
         "word_length": F.col("word_chars") / words,
         "symbol_share": F.col("n_symbols") / words,
-        "dup_line_share": F.col("n_dup_lines") / words,
+        "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / words,
     }
 
