@@ -1,14 +1,18 @@
 """End-to-end properties of the stored stock pipeline at the smallest scale."""
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.sinks import RequiredColumnError
 from tidemark.plans.stock import FACT_PROCESS, StockPipeline, history_rows
 from tidemark.schema import STOCK_FACT
-from tidemark.streaming.upsert import run_stream_upsert
+from tidemark.sources.tables import read_stock_inputs
+from tidemark.streaming.upsert import resume_stream_upsert, run_stream_upsert
 
 
 def snapshot(df):
@@ -76,6 +80,8 @@ def test_null_principal_fails_before_writing(spark, small_dir):
 
 def test_stream_restart_applies_nothing_twice(spark, small_dir):
     h = run_stream_upsert(spark, small_dir, "test_stream", restarts=1)
+    h.close()
+    h.close()
     runs = h.p.runs.read().where("STATE = 'done'")
     assert runs.count() == runs.select("RUN").distinct().count() >= 1
     groups = h.p.inputs.feed.select("BATCH_ID", "SOURCE_FILEDATE").distinct().count()
@@ -91,6 +97,7 @@ def test_stream_equals_fold_in_arrival_order(spark, small_dir):
     from tidemark.streaming.upsert import arrival_order
 
     h = run_stream_upsert(spark, small_dir, "test_stream_fold", restarts=0)
+    h.close()
     inputs = h.p.inputs
     groups = arrival_order(inputs.feed).select(
         F.col("BATCH_ID").alias("_gb"), F.col("SOURCE_FILEDATE").alias("_gf"), ORDER)
@@ -128,58 +135,44 @@ def test_opt_in_latest_row_staging(spark, small_dir):
     assert staged.select(*keys).distinct().count() == latest.count()
 
 
-def test_stream_over_two_landings_and_a_failing_group(spark, small_dir):
-    import os
-    import shutil
-    import tempfile
+def land(df, folder, name):
+    """Add the rows as one new file of a watched folder."""
+    df.coalesce(1).write.parquet(f"{folder}-{name}")
+    for part in os.listdir(f"{folder}-{name}"):
+        if part.endswith(".parquet"):
+            shutil.copy(f"{folder}-{name}/{part}", f"{folder}/{name}-{part}")
 
-    from tidemark.operators.merge import DATA_DATETIME, ORDER, BatchFold
-    from tidemark.plans.stock import gate_feed, stage_feed
-    from tidemark.sources.tables import read_stock_inputs
-    from tidemark.streaming.upsert import arrival_order, resume_stream_upsert
 
+def test_landings_that_cut_groups_give_the_fact_of_one_landing(spark, small_dir, tmp_path):
     feed = read_stock_inputs(spark, small_dir).feed
-    cut = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY BATCH_ID)")).first()[0]
-    landing = tempfile.mkdtemp(prefix="tidemark-landing-")
-    first, second = feed.where(F.col("BATCH_ID") <= cut), feed.where(F.col("BATCH_ID") > cut)
-    first.coalesce(1).write.parquet(f"{landing}/a")
-    h = run_stream_upsert(spark, small_dir, "test_landings", restarts=0, landing=f"{landing}/a",
-                          file_glob="*.parquet")
-    # The second landing arrives later: copied into the watched folder, it is the
-    # only new file the restarted stream sees.
-    second.coalesce(1).write.parquet(f"{landing}/b")
-    for f in os.listdir(f"{landing}/b"):
-        if f.endswith(".parquet"):
-            shutil.copy(f"{landing}/b/{f}", f"{landing}/a/second-{f}")
-    resume_stream_upsert(h, f"{landing}/a")
-    assert h.p.runs.read().where("STATE = 'done'").count() == 2
-
-    inputs = h.p.inputs
-
-    def ordered(rows, offset):
-        g = arrival_order(rows).select(F.col("BATCH_ID").alias("_gb"), F.col("SOURCE_FILEDATE").alias("_gf"),
-                                       (F.col(ORDER) + offset).alias(ORDER))
-        return rows.join(g, (F.col("BATCH_ID") == F.col("_gb")) & (F.col("SOURCE_FILEDATE") == F.col("_gf")))
-
-    n_first = first.select("BATCH_ID", "SOURCE_FILEDATE").distinct().count()
-    rows = ordered(first, 0).unionByName(ordered(second, n_first)).withColumn(DATA_DATETIME, F.col("SOURCE_FILEDATE"))
-    staged = stage_feed(gate_feed(rows), inputs, "svc_stock_loader", dt.datetime(2027, 1, 1), keep=(ORDER, DATA_DATETIME))
-    expected = BatchFold(history_rows(inputs), staged, STOCK_FACT, stop_at_conflict=False).fact
-    assert snapshot(h.p.fact.read()) == snapshot(expected)
+    landed = F.ntile(3).over(Window.orderBy("INGEST_DATE", "BATCH_ID", F.xxhash64(*feed.columns)))
+    parts = feed.withColumn("PART", landed).checkpoint()
+    groups = parts.groupBy("BATCH_ID", "SOURCE_FILEDATE").agg(F.countDistinct("PART").alias("N"))
+    assert groups.where("N > 1").count() > 0
+    folder = str(tmp_path / "landing")
+    os.mkdir(folder)
+    land(parts.where("PART = 1").drop("PART"), folder, "a")
+    h = run_stream_upsert(spark, small_dir, "test_landings", restarts=0, landing=folder, file_glob="*.parquet")
+    for part, name in ((2, "b"), (3, "c")):
+        land(parts.where(F.col("PART") == part).drop("PART"), folder, name)
+        resume_stream_upsert(h, folder)
+    h.close()
+    once = run_stream_upsert(spark, small_dir, "test_one_landing", restarts=0)
+    once.close()
+    assert snapshot(h.p.fact.read()) == snapshot(once.p.fact.read())
+    changes = [sorted(map(str, x.change_feed().collect())) for x in (h, once)]
+    assert changes[0] == changes[1]
 
     # A group repeating a stored key (made up for the test) must fail the stream.
     stored = h.p.fact.read().where("DISTRIBUTION_CENTER_ID = '0001'").first()
-    row = second.where(F.col("DQ_VALIDATION_FLAG") == "Yes").limit(1).withColumns({
-        "DC_IDENTIFIER": F.lit("0001"), "IDX": F.lit(stored.STOCK_SEQUENCE_NUM),
+    row = feed.where(F.col("DQ_VALIDATION_FLAG") == "Yes").limit(1).withColumns({
+        "DC_IDENTIFIER": F.lit("0001"), "IDX": F.lit(stored.STOCK_SEQUENCE_NUM), "UPDATETIME": F.col("INGEST_DATE"),
         "SKU": F.lit(stored.ITEM_ID), "STATUS": F.lit(stored.STOCK_STATUS), "BATCH_ID": F.lit(99999).cast("long")})
-    row.unionByName(row).coalesce(1).write.parquet(f"{landing}/c")
-    for f in os.listdir(f"{landing}/c"):
-        if f.endswith(".parquet"):
-            shutil.copy(f"{landing}/c/{f}", f"{landing}/a/third-{f}")
+    land(row.unionByName(row), folder, "d")
     before = snapshot(h.p.fact.read())
-    with pytest.raises(Exception) as failure:
-        resume_stream_upsert(h, f"{landing}/a")
-    assert "several source rows" in str(failure.value)
+    with pytest.raises(Exception, match="several source rows"):
+        resume_stream_upsert(h, folder)
+        h.close()
     h.p.fact.refresh()
     assert snapshot(h.p.fact.read()) == before
 

@@ -30,7 +30,7 @@ def finished(spark, small_dir):
     return pipeline
 
 
-@pytest.mark.parametrize("owner, step", [("fact", "overwrite_partitions"), ("tracker", "append"), ("counts", "replace_where")])
+@pytest.mark.parametrize("owner, step", [("fact", "publish"), ("tracker", "append"), ("counts", "replace_where")])
 def test_a_stopped_catch_up_is_finished_by_the_next(spark, small_dir, finished, monkeypatch, owner, step):
     pipeline = StockPipeline.open(spark, small_dir, f"stopped_{step}")
     pipeline.load_history()
@@ -50,6 +50,36 @@ def test_a_stopped_catch_up_is_finished_by_the_next(spark, small_dir, finished,
     assert state(pipeline) == state(finished)
 
 
+@pytest.mark.parametrize("owner, step", [("fact", "draft"), ("runs", "append"), ("fact", "publish"), ("tracker", "append")])
+def test_a_reload_voids_what_a_stopped_catch_up_left(spark, small_dir, finished, monkeypatch, owner, step):
+    """A stop before the log rows leaves nothing; after them the batches count as loaded before the reload."""
+    pipeline = StockPipeline.open(spark, small_dir, f"reloaded_{step}")
+    given = pipeline.inputs.legacy
+    pipeline.inputs.legacy = given.where("ZDC_ID < '3'")
+    pipeline.load_history()
+    target = getattr(pipeline, owner)
+    work = getattr(target, step)
+
+    def work_and_stop(*args):
+        work(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(target, step, work_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.catch_up()
+    monkeypatch.undo()
+    pipeline.inputs.legacy = given
+    pipeline.load_history()
+    history = rows(pipeline.fact.read())
+    applied = pipeline.catch_up().applied
+    if owner == "tracker":
+        assert applied == 0 and rows(pipeline.fact.read()) == history
+        assert state(pipeline)[1] == state(finished)[1]
+    else:
+        assert applied > 0 and state(pipeline) == state(finished)
+    assert rows(pipeline.counts.read()) == rows(daily_counts(pipeline.fact.read(), FACT_PROCESS))
+
+
 def test_counts_equal_a_recount_after_single_batches(spark, small_dir):
     pipeline = StockPipeline.open(spark, small_dir, "single_batches")
     pipeline.load_history()

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.sinks import enforce_not_null, expire_partitions, read_partition_range
 from tidemark.schema import Column, TableSpec
-from tidemark.sources.store import FactStore, Workspace
+from tidemark.sources.store import FactStore, Workspace, write_partitioned
 
 SPEC = TableSpec(
     name="model",
@@ -26,12 +27,18 @@ def rows(spark, items):
 
 
 def test_round_trip_partition_overwrite_and_failed_write(spark):
-    store = FactStore(spark, Workspace(spark, "test").path("t"), SPEC, Workspace(spark, "test"))
+    store = FactStore(spark, Workspace(spark, "test").path("t"), SPEC)
     d1, d2 = dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 6)
     year1 = dt.datetime(1, 1, 1)
     store.replace(rows(spark, [("a", "1", d1), ("b", "1", d2), ("c", "1", year1)]))
     assert sorted(r.K for r in store.read().collect()) == ["a", "b", "c"]
-    store.overwrite_partitions(rows(spark, [("a", "2", d1), ("d", "2", d1)]))
+    before = store.versions.current()
+    draft = store.draft(rows(spark, [("a", "2", d1), ("d", "2", d1)]), [d1.date()])
+    assert sorted((r.K, r.H) for r in store.read().collect()) == [("a", "1"), ("b", "1"), ("c", "1")]
+    store.publish(draft, "test")
+    assert sorted((r.K, r.H) for r in store.read_version(before).collect()) == [("a", "1"), ("b", "1"), ("c", "1")]
+    counts = {r.DAY_DATE.isoformat(): r.ROW_COUNT for r in store.day_counts().collect()}
+    assert counts == {"2024-01-01": 2, "2024-01-02": 1, "0001-01-01": 1}
     got = sorted((r.K, r.H) for r in store.read().collect())
     assert got == [("a", "2"), ("b", "1"), ("c", "1"), ("d", "2")]
     bad = enforce_not_null(rows(spark, [("e", None, d2)]), ["K", "H"])
@@ -69,15 +76,34 @@ def test_create_table_has_comments(spark):
     assert set(STOCK_FACT.names) <= set(cols)
 
 
-def test_hot_day_is_split_across_files(spark):
-    import os
-
-    from tidemark.sources.store import write_partitioned
-
-    day = dt.datetime(2024, 1, 1, 5)
-    df = rows(spark, [(f"k{i}", "1", day) for i in range(400)] + [("x", "1", dt.datetime(2024, 1, 2))])
-    path = Workspace(spark, "test_salt").path("t")
-    write_partitioned(df.withColumn("D", F.to_date("SOURCE_CREATED_DATE")), path, "D", ["K"], files_per_day=4)
-    files = [f for f in os.listdir(path.replace("file:", "") + "/D=2024-01-01") if f.endswith(".parquet")]
-    assert len(files) > 1
-    assert spark.read.parquet(path).count() == 401
+def test_expiry_deletes_only_expired_folders(spark):
+    path = Workspace(spark, "test_expiry").path("t")
+    store = FactStore(spark, path, SPEC)
+    days = [dt.datetime(2016, 2, 1, 4), dt.datetime(2016, 2, 2), dt.datetime(2020, 5, 5)]
+    store.replace(rows(spark, [(str(i), "1", day) for i, day in enumerate(days)]))
+    files = set(folders(path))
+    assert store.drop_partitions_before(dt.date(2016, 2, 1)) == []
+    assert files - set(folders(path)) == {f for f in files if f.endswith("2016-02-01")}
+    assert sorted(r.K for r in store.read().collect()) == ["1", "2"]
+    later = FactStore(spark, path, SPEC)
+    left = later.drop_partitions_before(dt.date(2016, 2, 2))
+    assert len(left) == 1 and left[0].endswith("2016-02-02") and os.path.isdir(left[0].removeprefix("file:"))
+    assert [r.K for r in later.read().collect()] == ["2"]
+    assert later.drop_partitions_before(dt.date(2030, 1, 1)) and later.read().count() == 0
+
+
+def folders(path):
+    return [found for found, names, _ in os.walk(path.removeprefix("file:")) if not names and "PARTITION_DAY=" in found]
+
+
+def test_hot_day_is_written_by_several_tasks(spark):
+    """Half of 220 MB lie on one day; nothing is set but the session's defaults."""
+    path = Workspace(spark, "test_hot_day").path("t")
+    wide = F.concat(*[F.sha2(F.concat("id", F.lit(str(i))), 512) for i in range(8)])
+    day = F.when(F.col("id") % 2 == 0, F.date_add(F.lit("2024-01-01"), (F.col("id") % 40).cast("int")))
+    df = spark.range(0, 220_000, 1, 16).select(wide.alias("W"), F.coalesce(day, F.lit(dt.date(2023, 1, 1))).alias("D"))
+    write_partitioned(df, path, "D")
+    hot, other = (os.listdir(f"{path.removeprefix('file:')}/D={d}") for d in ("2023-01-01", "2024-01-03"))
+    count = [sum(name.endswith(".parquet") for name in names) for names in (hot, other)]
+    assert count[0] > 1 and count[1] == 1
+    assert spark.read.parquet(path).count() == 220_000

@@ -27,6 +27,7 @@ from tidemark.operators.sinks import (
     serving_view,
 )
 from tidemark.plans.stock import (
+    AS_OF,
     FACT_PROCESS,
     PRINCIPAL,
     StockPipeline,
@@ -91,6 +92,19 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return _fully_caught_up(StockPipeline(spark, stopped.inputs, stopped.ws)).fact.read()
 
 
+def reload_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A catch-up that stops after its data, a new history load, and a whole catch-up on that.
+
+    The first two loads ran a day earlier. Nothing of them is left in the fact."""
+    stopped = StockPipeline.open(spark, root, "reload_after_stop", as_of=AS_OF - dt.timedelta(days=1))
+    stopped.load_history()
+    run, _ = stopped.stage_catch_up()
+    stopped.store_days(run)
+    p = StockPipeline(spark, stopped.inputs, stopped.ws)
+    p.load_history()
+    return _fully_caught_up(p).fact.read()
+
+
 def publish_serving_view(spark: SparkSession, root: str) -> DataFrame:
     """The caught-up fact without its hash, published as a named view."""
     fact = caught_up(spark, root, "serving_view").fact.read()

@@ -36,7 +36,7 @@ from tidemark.operators.dedup import dedup_by_priority
 from tidemark.operators.filters import legacy_retention_filter, quality_gate, retention_filter
 from tidemark.operators.lookups import checked_broadcast, join_status_rank
 from tidemark.operators.merge import DATA_DATETIME, KEY_BROADCAST_MAX_ROWS, ORDER, BatchFold, merge_batch
-from tidemark.operators.sinks import assert_required, daily_counts, enforce_not_null
+from tidemark.operators.sinks import assert_required, enforce_not_null
 from tidemark.schema import DAILY_COUNTS, PROCESS_DEPS, PROCESS_LOG, STOCK_FACT
 from tidemark.sources.store import FactStore, KeyedTable, LogTable, Workspace
 from tidemark.sources.tables import StockInputs, read_stock_inputs, scan_batch
@@ -157,7 +157,27 @@ def catch_up_fold(base: DataFrame, staged: DataFrame) -> BatchFold:
     return BatchFold(base, staged.checkpoint(eager=True), STOCK_FACT, stop_at_conflict=True)
 
 
-RUN_STATES = T.StructType([T.StructField("RUN", T.StringType()), T.StructField("STATE", T.StringType())])
+# Steps of a run: 'staged' with the table version it was built on and its drafted
+# version, then 'done', or 'void' if the table was replaced in between.
+RUN_STATES = T.StructType(
+    [
+        T.StructField("RUN", T.StringType()),
+        T.StructField("STATE", T.StringType()),
+        T.StructField("BASE", T.LongType()),
+        T.StructField("DRAFT", T.StringType()),
+    ]
+)
+# Batches that each run applied to the fact or took back out of it.
+APPLIED = T.StructType(
+    [
+        T.StructField("RUN", T.StringType()),
+        T.StructField("BATCH_ID", T.LongType()),
+        T.StructField("DATA_DATETIME", T.TimestampNTZType()),
+        T.StructField("WITHDRAWN", T.BooleanType()),
+    ]
+)
+# Cause of the table version that a history load publishes.
+RELOAD = "reload"
 # What identifies a row of the process log.
 LOG_KEY = ["PROCESS", "BATCH_ID", "DATA_DATETIME", "STARTED_AT"]
 # Inserts and updates of the fact, by the micro-batch that applied them.
@@ -189,10 +209,11 @@ class StockPipeline:
         self.ws = workspace
         self.as_of = as_of
         self.principal = principal
-        self.fact = FactStore(spark, workspace.path("stock_fact"), STOCK_FACT, workspace)
+        self.fact = FactStore(spark, workspace.path("stock_fact"), STOCK_FACT, count_by="SOURCE_UPDATED_DATE")
         self.tracker = LogTable(spark, workspace.path("process_log"), PROCESS_LOG)
         self.config = LogTable(spark, workspace.path("process_deps"), PROCESS_DEPS)
         self.runs = LogTable(spark, workspace.path("run_states"), RUN_STATES)
+        self.applied = LogTable(spark, workspace.path("applied_batches"), APPLIED)
         self.changes = LogTable(spark, workspace.path("stream_changes"), CHANGES)
         self.counts = KeyedTable(spark, workspace.path("daily_counts"), DAILY_COUNTS,
                                  ["TABLE_NAME", "DAY_DATE"], workspace)
@@ -208,9 +229,13 @@ class StockPipeline:
 
     # writes ----------------------------------------------------------------------
     def load_history(self) -> None:
-        """Replace the fact with the history load, after it is fully written."""
+        """Replace the fact with the history load, after it is fully written.
+
+        Whatever a stopped run has staged is void from then on: it was built on
+        a version of the table that is no longer current."""
         rows = enforce_not_null(history_rows(self.inputs, self.as_of), STOCK_FACT.required)
-        self.fact.replace(rows)
+        self.fact.replace(rows, RELOAD)
+        self._store_counts()
 
     def load_batch(self, batch_id: int, file_date: dt.datetime) -> None:
         """Merge one batch, log it and recount; a conflict or a NULL required
@@ -232,56 +257,91 @@ class StockPipeline:
     def apply_run(self, run: str, fold: BatchFold, audit: DataFrame, changes: DataFrame | None = None) -> None:
         """Store a run's results so that a stop at any point loses and repeats nothing.
 
-        The full new content of the touched days, the log rows and the change
-        rows are written beside the live tables first. Once the run is marked as
-        staged, they are copied over by steps that can be repeated.
+        A new version of the touched days, the log rows and the change rows are
+        written beside the live tables first. Once the run is marked as staged,
+        readers are switched to them by steps that can be repeated.
         """
-        self._stage_run(run, fold, audit, changes)
-        self._finish(run)
-
-    def _stage_run(self, run: str, fold: BatchFold, audit: DataFrame, changes: DataFrame | None = None) -> None:
-        parts = {"days": self._touched_days(fold), "audit": audit, "changes": changes}
-        for name, rows in parts.items():
-            if rows is not None:
-                rows.write.mode("overwrite").parquet(self._run_path(run, name))
-        self._mark(run, "staged")
+        self._stage_fold(run, fold, audit, changes)
+        self.finish(run)
+
+    def _stage_fold(self, run: str, fold: BatchFold, audit: DataFrame, changes: DataFrame | None = None) -> None:
+        rows, days = self._touched_days(fold)
+        pairs = audit.select("BATCH_ID", "DATA_DATETIME", F.lit(False).alias("WITHDRAWN"))
+        self.stage_run(run, rows, days, audit, pairs, changes)
+
+    def stage_run(self, run: str, rows: DataFrame, days: list[dt.date], audit: DataFrame, pairs: DataFrame,
+                  changes: DataFrame | None = None) -> None:
+        """Write everything a run will store, without showing any of it.
+
+        ``rows`` is the full new content of ``days``, ``audit`` the rows to log,
+        and ``pairs`` the batches that the run adds to the fact or withdraws."""
+        base = self.fact.versions.current().number
+        draft = self.fact.draft(enforce_not_null(rows, STOCK_FACT.required), days)
+        for name, part in {"audit": audit, "changes": changes}.items():
+            if part is not None:
+                part.write.mode("overwrite").parquet(self._run_path(run, name))
+        self.applied.append(pairs.withColumn("RUN", F.lit(run)))
+        self._mark(run, "staged", base, draft)
 
     def finish_stopped_runs(self) -> None:
-        """Complete runs that were staged but stopped before their end."""
+        """Complete runs that were staged but stopped before their end, unless the
+        fact has been replaced since."""
         states = self.runs.read().groupBy("RUN").agg(F.collect_set("STATE").alias("STATES"))
-        for row in states.where(~F.array_contains("STATES", "done")).collect():
-            self._finish(row["RUN"])
+        for row in states.where(~F.arrays_overlap("STATES", F.array(F.lit("done"), F.lit("void")))).collect():
+            self.finish(row["RUN"])
 
-    def has_run(self, run: str) -> bool:
-        return not self.runs.read().where(F.col("RUN") == run).isEmpty()
+    def has_run(self, prefix: str) -> bool:
+        """Whether a run of this name prefix was staged and is not void."""
+        states = self.runs.read().where(F.col("RUN").startswith(prefix))
+        void = states.where("STATE = 'void'").select("RUN")
+        return not states.join(void, "RUN", "left_anti").isEmpty()
 
     def _run_path(self, run: str, name: str) -> str:
         return self.ws.path("runs", run, name)
 
-    def _mark(self, run: str, state: str) -> None:
-        self.runs.append(self.spark.range(1).select(F.lit(run).alias("RUN"), F.lit(state).alias("STATE")))
-
-    def store_days(self, run: str) -> None:
-        """Copy a staged run's days into the fact, the first step of finishing it."""
-        days = self.spark.read.schema(STOCK_FACT.struct(with_comments=False)).parquet(self._run_path(run, "days"))
-        if not days.isEmpty():
-            self.fact.overwrite_partitions(days)
-
-    def _finish(self, run: str) -> None:
-        self.store_days(run)
+    def _mark(self, run: str, state: str, base: int | None = None, draft: str | None = None) -> None:
+        values = {"RUN": run, "STATE": state, "BASE": base, "DRAFT": draft}
+        self.runs.append(self.spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()]))
+
+    def store_days(self, run: str) -> bool:
+        """Switch the fact to a staged run's version, the first step of finishing it.
+
+        False if the fact has moved on from the version that the run was built on."""
+        staged = self.runs.read().where((F.col("RUN") == run) & (F.col("STATE") == "staged")).first()
+        current = self.fact.versions.current()
+        if current.cause == run:
+            return True
+        if current.number != staged["BASE"]:
+            return False
+        self.fact.publish(staged["DRAFT"], run)
+        return True
+
+    def finish(self, run: str) -> bool:
+        """Show a staged run's results and log its batches; False if it is void."""
+        if not self.store_days(run):
+            self._mark(run, "void")
+            return False
         audit = self.spark.read.schema(PROCESS_LOG).parquet(self._run_path(run, "audit"))
-        logged = self.tracker.read().select(*LOG_KEY)
-        self.tracker.append(audit.join(logged, LOG_KEY, "left_anti").select(*PROCESS_LOG.names))
+        logged = self.tracker.read().select(*LOG_KEY).alias("logged")
+        same = F.lit(True)
+        for name in LOG_KEY:
+            same &= F.col(f"new.{name}").eqNullSafe(F.col(f"logged.{name}"))
+        self.tracker.append(audit.alias("new").join(logged, same, "left_anti").select(*PROCESS_LOG.names))
         changes = LogTable(self.spark, self._run_path(run, "changes"), CHANGES)
         if changes.exists():
             overwrite = changes.read().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             overwrite.partitionBy("EPOCH_ID").parquet(self.changes.path)
-        self.counts.replace_where("TABLE_NAME", FACT_PROCESS, daily_counts(self.fact.read(), FACT_PROCESS))
+        self._store_counts()
         self._mark(run, "done")
+        return True
+
+    def _store_counts(self) -> None:
+        counts = self.fact.day_counts().withColumn("TABLE_NAME", F.lit(FACT_PROCESS))
+        self.counts.replace_where("TABLE_NAME", FACT_PROCESS, counts)
 
-    def _touched_days(self, fold: BatchFold) -> DataFrame:
-        """Full new content of the partition days that hold an inserted or
-        overwritten row.
+    def _touched_days(self, fold: BatchFold) -> tuple[DataFrame, list[dt.date]]:
+        """The partition days that hold an inserted or overwritten row, with
+        their full new content.
 
         The new state of the staged keys is checkpointed once; the rest of each
         touched day comes from a partition-pruned scan of the stored table.
@@ -289,11 +349,8 @@ class StockPipeline:
         day = F.to_date(F.col(STOCK_FACT.partition_source))
         touched = fold.touched.checkpoint(eager=True)
         days = [r[0] for r in touched.where("_CHANGED").select(day).distinct().collect()]
-        part = STOCK_FACT.partition_col
-        stored = self.fact.read(with_partition=True).where(F.col(part).isin(days)).select(*STOCK_FACT.names)
-        untouched = stored.join(fold.staged_keys, STOCK_FACT.keys, "left_anti")
-        new_days = untouched.unionByName(touched.where(day.isin(days)).select(*STOCK_FACT.names))
-        return enforce_not_null(new_days, STOCK_FACT.required)
+        untouched = self.fact.of_days(days).join(fold.staged_keys, STOCK_FACT.keys, "left_anti")
+        return untouched.unionByName(touched.where(day.isin(days)).select(*STOCK_FACT.names)), days
 
     def pending(self, start_after: int | None = None) -> DataFrame:
         return pending_batches(self.tracker.read(), self.config.read(), FACT_PROCESS, start_after)
@@ -306,7 +363,8 @@ class StockPipeline:
         ``start_after`` replaces the logged watermark, for example to reload
         the batches a history reload wiped out."""
         run, report = self.stage_catch_up(start_after)
-        self._finish(run)
+        if not self.finish(run):
+            raise RuntimeError("the fact was replaced while the catch-up ran; run it again")
         return report
 
     def stage_catch_up(self, start_after: int | None = None) -> tuple[str, CatchUpReport]:
@@ -320,7 +378,7 @@ class StockPipeline:
         applied = pending if failed is None else pending.where(F.col("APPLY_ORDER") < failed)
         assert_required(fold.staged, STOCK_FACT.required)
         run = uuid.uuid4().hex
-        self._stage_run(run, fold, audit_rows(applied, FACT_PROCESS, started, now_utc()))
+        self._stage_fold(run, fold, audit_rows(applied, FACT_PROCESS, started, now_utc()))
         failed_pair = None
         if failed is not None:
             r = pending.where(F.col("APPLY_ORDER") == failed).first()
