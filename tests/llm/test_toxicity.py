@@ -25,8 +25,8 @@ def rows(first, count):
 
 def test_held_out_texts(spark):
     odd = [("x", None, 1), ("y", "", 0), ("z", "no label", None), ("z", "odd label", 5)]
-    train = spark.createDataFrame(rows(0, 150) + odd, "id string, text string, toxic int")
-    texts, labels = labelled_sample(train.union(train))
+    train = spark.createDataFrame(rows(0, 150) + odd, "doc_id string, text string, toxic int")
+    texts, labels = labelled_sample(train.union(train).drop("toxic"), train.drop("text"))
     assert len(texts) == len(set(texts)) and set(labels) == {0, 1}
     model = fit_toxicity(texts, labels)
     long = text("en", 5000, 0, 60_000)
@@ -45,5 +45,6 @@ def test_nothing_to_learn_from(spark):
     assert fit_toxicity([], []) is None and fit_toxicity(["a", "b"], [1, 1]) is None
     docs = spark.createDataFrame([(1, "some text")], "id long, text string")
     assert [(r.score, r.predicted) for r in score_toxicity(docs, None, [F.col("id")]).collect()] == [(0.0, 0)]
-    assert labelled_sample(docs.limit(0).withColumn("toxic", F.lit(1))) == ([], [])
+    empty = docs.limit(0).select(F.col("id").alias("doc_id"), "text", F.lit(1).alias("toxic"))
+    assert labelled_sample(empty, empty) == ([], [])
     assert score_toxicity(docs.limit(0), None, [F.col("id")]).isEmpty()

@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import stage
 from tidemark.llm.textbytes import mixed, prefix_sums, span_hashes, text_chunks, word_spans
 
 #: Characters of labelled texts that the fit reads, half of them toxic. The
 #: sample reaches the driver whole, so this bounds it.
-TRAINING_CHARS = 10_000_000
+TRAINING_CHARS = 6_000_000
 #: Score from which a text counts as toxic, in every language.
 TOXIC_SCORE = 0.7
 BUCKETS = 1 << 16
@@ -240,16 +241,24 @@ def _thresholds(model: ToxicityModel, texts: list[str], toxic: np.ndarray) -> np
     return thresholds
 
 
-def labelled_sample(labelled: DataFrame, chars: int = TRAINING_CHARS) -> tuple[list[str], list[int]]:
-    """Whole different texts with their labels, drawn by their hash; each label gets half of chars."""
-    rows = labelled.filter(F.col("toxic").isin(0, 1) & (F.length("text") > 0)).select("text", "toxic", F.xxhash64("text").alias("hash"))
-    sizes = rows.groupBy("hash", "toxic").agg(F.min(F.length("text")).alias("size")).groupBy("toxic").agg(F.sum("size").alias("size"))
-    limits = {r.toxic: min(1.0, chars / 2 / r.size) for r in sizes.collect()}
+def labelled_sample(docs: DataFrame, labels: DataFrame, chars: int = TRAINING_CHARS) -> tuple[list[str], list[int]]:
+    """Whole different texts of docs (doc_id, text) with their labels (doc_id, toxic).
+
+    They are drawn by the texts' hashes, and each label gets half of chars. Only
+    hashes and lengths are joined with the labels; the texts are read once it is
+    known which few are wanted.
+    """
+    digest = F.xxhash64("text").alias("hash")
+    sized = docs.select("doc_id", digest, F.length("text").alias("size")).filter("size > 0")
+    rows = sized.join(labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+    rows = stage(rows.groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size")), "labelled-texts")
+    limits = {r.toxic: min(1.0, chars / 2 / r.chars) for r in rows.groupBy("toxic").agg(F.sum("size").alias("chars")).collect()}
     if not limits:
         return [], []
     limit = F.create_map(*(F.lit(x) for item in limits.items() for x in item))[F.col("toxic")]
-    drawn = rows.filter(F.pmod("hash", F.lit(1_000_000)) / 1_000_000 < limit)
-    found = drawn.groupBy("hash", "toxic").agg(F.min("text").alias("text")).orderBy("hash", "toxic").collect()
+    drawn = rows.filter(F.pmod("hash", F.lit(1_000_000)) / 1_000_000 < limit).drop("size")
+    found = docs.select("doc_id", "text", digest).join(F.broadcast(drawn), ["doc_id", "hash"])
+    found = found.dropDuplicates(["hash", "toxic"]).orderBy("hash", "toxic").collect()
     return [r.text for r in found], [int(r.toxic) for r in found]
 
 
@@ -284,6 +293,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     fold = F.crc32(F.col("doc_id").cast("string")) % 3
-    training = docs.select("doc_id", "text").join(labels.filter(fold != 1), "doc_id")
-    model = fit_toxicity(*labelled_sample(training))
+    model = fit_toxicity(*labelled_sample(docs, labels.filter(fold != 1)))
     return score_toxicity(docs, model, [F.col("doc_id"), F.coalesce(fold == 1, F.lit(False)).alias("held_out")])
