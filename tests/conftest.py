@@ -12,6 +12,8 @@ def spark():
         .appName("tidemark-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

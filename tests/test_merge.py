@@ -124,6 +124,15 @@ def test_named_merge_views(spark):
     assert len(state(scd1_merge(base, src, SPEC))) == 3
 
 
+def test_wide_rows_are_shuffled_once(spark):
+    base = table(spark, [("a", 0, "A0", -1, 100)])
+    fold = BatchFold(base, staged(spark, [("a", 1, "A1", 1, 201, 1), ("a", 2, "A2", 2, 202, 2)]), SPEC)
+    fold.stored_hits, fold.failed_order
+    plan = fold.touched._jdf.queryExecution().sparkPlan().toString()
+    executed = fold.touched._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_hot_inserted_key_with_many_copies(spark):
     # One new key carries a third of all staged rows (copies in its first batch).
     hot = [("hot", 1, "H1", 1, 201, 1)] * 300

@@ -14,8 +14,8 @@ After its first batch a key meets at most one source row per batch (more is a
 conflict), and every stored copy of the key holds the previous row's hash, so a
 source row changes the table exactly when its hash differs from the previous
 source row's (the first one is compared with each stored copy). The final
-state of a copy is the last such changing row, found with one window over the
-key's source rows. All steps shuffle on the business key only.
+state of a copy is the last such changing row. One shuffle and one sort by the
+business key give all of this.
 """
 
 from __future__ import annotations
@@ -127,8 +127,12 @@ class BatchFold:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        """Stored rows with a staged key and all applied staged rows, with the
-        key's base position ``_BASE_ORDER`` (0 = stored, else its insert batch)."""
+        """Stored rows with a staged key and all applied staged rows, in the order
+        they reach their key.
+
+        Adds the key's base position ``_BASE_ORDER`` (0 = stored, else its insert
+        batch); ``_FIRST_UPDATE`` for the first row after the base; and ``_CHG`` for a
+        later one whose hash differs from the source row before it."""
         stored = self.stored_hits
         if self.failed_order is not None:
             stored = stored.join(self.staged_keys, self.keys, "left_semi")
@@ -136,42 +140,43 @@ class BatchFold:
             *self.spec.names, F.lit(0).alias(ORDER), F.lit(None).cast("timestamp_ntz").alias(DATA_DATETIME)
         )
         rows = stored.unionByName(self.staged.select(*self.spec.names, ORDER, DATA_DATETIME))
-        base_order = rows.groupBy(*self.keys).agg(F.min(ORDER).alias("_BASE_ORDER"))
-        return rows.join(base_order, self.keys)
+        h = self.spec.hash_col
+        w = Window.partitionBy(*self.keys).orderBy(ORDER)
+        base, before = F.col("_BASE_ORDER"), F.col("_ORDER_BEFORE")
+        return (
+            rows.withColumns({
+                "_BASE_ORDER": F.first(ORDER).over(w), "_ORDER_BEFORE": F.lag(ORDER).over(w), "_HASH_BEFORE": F.lag(h).over(w),
+            })
+            .withColumn("_FIRST_UPDATE", (F.col(ORDER) > base) & (before == base))
+            .withColumn("_CHG", (F.col(ORDER) > base) & (before > base) & (F.col(h) != F.col("_HASH_BEFORE")))
+            .drop("_ORDER_BEFORE", "_HASH_BEFORE")
+        )
 
     @cached_property
     def base_rows(self) -> DataFrame:
         """Rows a key starts from: its stored copies, or the copies its first batch inserts."""
-        return self.keyed.where(F.col(ORDER) == F.col("_BASE_ORDER"))
+        return self.keyed.where(F.col(ORDER) == F.col("_BASE_ORDER")).drop("_FIRST_UPDATE", "_CHG")
 
     @cached_property
     def updates(self) -> DataFrame:
-        """Source rows after a key's base, one per batch, with ``_RN`` (1 = the
-        first), ``_PREV_HASH`` and ``_CHG`` (hash differs from the previous
-        source row's, for ``_RN`` > 1)."""
-        h = self.spec.hash_col
-        w = Window.partitionBy(*self.keys).orderBy(ORDER)
-        return (
-            self.keyed.where(F.col(ORDER) > F.col("_BASE_ORDER"))
-            .withColumn("_RN", F.row_number().over(w))
-            .withColumn("_PREV_HASH", F.lag(h).over(w))
-            .withColumn("_CHG", (F.col("_RN") > 1) & (F.col(h) != F.col("_PREV_HASH")))
-        )
-
-    @cached_property
-    def summary(self) -> DataFrame:
-        """Per key: the first update row and the last changing update row."""
-        return self.updates.groupBy(*self.keys).agg(
-            F.min_by(_payload(self.spec), F.col(ORDER)).alias("_FIRST"),
-            F.max_by(_payload(self.spec), F.when(F.col("_CHG"), F.col(ORDER))).alias("_LAST"),
-        )
+        """Source rows after a key's base, one per batch."""
+        return self.keyed.where(F.col(ORDER) > F.col("_BASE_ORDER"))
 
     @cached_property
     def touched(self) -> DataFrame:
         """The new state of every row whose key was staged, with ``_CHANGED``
-        (inserted or overwritten)."""
+        (inserted or overwritten).
+
+        The key's first update and its last changing one are found by a window of
+        the same partitioning and order as :attr:`keyed`, so wide rows are shuffled
+        and sorted once."""
         h = self.spec.hash_col
-        j = self.base_rows.join(self.summary, self.keys, "left")
+        whole = Window.partitionBy(*self.keys).orderBy(ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        state = _payload(self.spec)
+        j = self.keyed.withColumns({
+            "_FIRST": F.first(F.when(F.col("_FIRST_UPDATE"), state), ignorenulls=True).over(whole),
+            "_LAST": F.last(F.when(F.col("_CHG"), state), ignorenulls=True).over(whole),
+        }).where(F.col(ORDER) == F.col("_BASE_ORDER"))
         last = F.col("_LAST").isNotNull()
         first = (~last) & F.col("_FIRST").isNotNull() & (F.col("_FIRST").getField(h) != F.col(h))
         cols = []
@@ -207,7 +212,7 @@ class BatchFold:
         ups = self.updates.join(base_hashes, self.keys)
         first_same = (F.col("_BASE_MIN") == F.col(h)) & (F.col("_BASE_MAX") == F.col(h))
         action = (
-            F.when(F.col("_RN") == 1, F.when(first_same, "unchanged").otherwise("update"))
+            F.when(F.col("_FIRST_UPDATE"), F.when(first_same, "unchanged").otherwise("update"))
             .when(F.col("_CHG"), "update")
             .otherwise("unchanged")
         )
@@ -224,12 +229,6 @@ def merge_batch(target: DataFrame, source: DataFrame, spec: TableSpec = STOCK_FA
     return BatchFold(target, staged, spec, stop_at_conflict=False)
 
 
-def check_merge_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored keys matched by several source rows (each makes a merge fail)."""
-    dup = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("SOURCE_ROWS")).where("SOURCE_ROWS > 1")
-    return dup.join(target.select(*keys).distinct(), keys, "left_semi")
-
-
 def merge_updates(target: DataFrame, source: DataFrame, spec: TableSpec = STOCK_FACT) -> DataFrame:
     """Stored rows a batch overwrites, in their new state (matched, hash differs)."""
     t = merge_batch(target, source, spec).touched

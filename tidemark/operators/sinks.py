@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.schema import STOCK_FACT, TableSpec
+from tidemark.sources.store import FactStore
 
 # Lifetime of a daily fact partition, in days.
 PARTITION_LIFETIME_DAYS = 2922
@@ -116,9 +117,24 @@ def create_table(spark, name: str, spec: TableSpec, path: str) -> DataFrame:
     return spark.table(name)
 
 
-def stage_batch(df: DataFrame, name: str) -> DataFrame:
-    """Materialize a conformed batch once (reliable checkpoint) and publish it
-    as a temporary view, for several later reads."""
-    staged = df.checkpoint(eager=True)
-    staged.createOrReplaceTempView(name)
-    return staged
+def publish_day_ranges(store: FactStore, name: str) -> None:
+    """Publish a stored fact's serving columns as the SQL table function ``name(first_day, last_day)``.
+
+    Both days are required and included, and only their folders are read. A call
+    without one of them, or with NULL, fails. There is no view or table of this
+    name that could be read whole. The function shows the version current now.
+    """
+    part, types = store.part_col, {c.name: c.dtype.simpleString() for c in store.spec.columns}
+    columns = ", ".join(f"`{c}` {types[c]}" for c in store.spec.serving)
+    missing = f"{name}.first_day IS NULL OR {name}.last_day IS NULL"
+    store.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(first_day DATE, last_day DATE) RETURNS TABLE ({columns}) RETURN
+        SELECT {", ".join(f"f.`{c}`" for c in store.spec.serving)}
+        FROM parquet.`{store.data_path}` f
+        JOIN (SELECT DISTINCT WRITE_ID, PARTITION_DAY FROM parquet.`{store.versions.current().path}`) m
+          ON f.WRITE_ID = m.WRITE_ID AND f.`{part}` = m.PARTITION_DAY
+        WHERE f.`{part}` BETWEEN {name}.first_day AND {name}.last_day
+        UNION ALL
+        SELECT {", ".join(f"CAST(NULL AS {types[c]})" for c in store.spec.serving)} FROM (SELECT 1)
+        WHERE ({missing}) AND assert_true(NOT ({missing}), 'a first and a last day are required') IS NULL
+    """)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tidemark.operators.backlog import (
 from tidemark.operators.sinks import (
     expiry_day,
     null_counts,
+    publish_day_ranges,
     read_partition_range,
     register_dependency as add_dependency,
     serving_view,
@@ -142,6 +144,37 @@ def read_stock_range(spark: SparkSession, root: str) -> DataFrame:
     return serving_view(rows)
 
 
+# Reads of the published day ranges: first and last day as SQL arguments.
+DAY_READS = [
+    (None, None),
+    (dt.date(2026, 12, 1), None),
+    (None, dt.date(2026, 12, 7)),
+    (dt.date(2026, 12, 1), dt.date(2026, 12, 7)),
+    (dt.date(2026, 12, 7), dt.date(2026, 12, 7)),
+    (dt.date(2026, 12, 7), dt.date(2026, 12, 1)),
+    (dt.date(1, 1, 1), dt.date(9999, 12, 31)),
+]
+# Errors of a call that lacks a day.
+NO_DAY = ("WRONG_NUM_ARGS", "REQUIRED_PARAMETER_NOT_FOUND", "USER_RAISED_EXCEPTION")
+
+
+def day_bound_view(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact so that SQL readers must name a range of days, and report what reads of it return."""
+    p = caught_up(spark, root, "day_bound_view")
+    publish_day_ranges(p.fact, "stock_fact_days")
+    report = []
+    for number, days in enumerate(DAY_READS, 1):
+        given = [f"{name} => DATE'{day.isoformat()}'" for name, day in zip(("first_day", "last_day"), days) if day]
+        try:
+            rows = spark.sql(f"SELECT count(*) FROM stock_fact_days({', '.join(given)})").first()[0]
+        except PySparkException as error:
+            if not (error.getCondition() or "").startswith(NO_DAY):
+                raise
+            rows = None
+        report.append((number, *days, rows is None, rows))
+    return spark.createDataFrame(report, "READ_NO int, FIRST_DAY date, LAST_DAY date, REFUSED boolean, ROW_COUNT long")
+
+
 def stock_as_of_batch(spark: SparkSession, root: str, batch_id: int = 70400) -> DataFrame:
     """The fact as it stood after the catch-up reached ``batch_id``."""
     return catch_up_state(spark, root, cut_after_batch=batch_id).fact

@@ -117,13 +117,8 @@ def latest_per_batch_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_batches(inputs: StockInputs, pending: DataFrame, principal: str | None = PRINCIPAL,
-                  as_of: dt.datetime = AS_OF, dedup_latest: bool = False) -> DataFrame:
-    """Fact-shaped rows of every pending (BATCH_ID, DATA_DATETIME) pair, with
-    their apply position ``_APPLY_ORDER`` and ``_DATA_DATETIME``.
-
-    The hourly load does not deduplicate; ``dedup_latest`` keeps only the latest
-    row per batch and key first."""
+def landed_rows(inputs: StockInputs, pending: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Feed rows of the (BATCH_ID, DATA_DATETIME) pairs that pass the gates, with their apply position."""
     p = pending.select(
         F.col("BATCH_ID").alias("_P_BATCH"),
         F.col("DATA_DATETIME").alias(DATA_DATETIME),
@@ -134,7 +129,26 @@ def stage_batches(inputs: StockInputs, pending: DataFrame, principal: str | None
         (F.col("BATCH_ID") == F.col("_P_BATCH")) & (F.col("SOURCE_FILEDATE") == F.col(DATA_DATETIME)),
         "inner",
     )
-    gated = gate_feed(rows, as_of)
+    return gate_feed(rows, as_of)
+
+
+def feed_keys(rows: DataFrame) -> DataFrame:
+    """The distinct business keys of raw feed rows."""
+    return rows.select(*[expr().alias(name) for name, expr in FEED_KEY.items()]).distinct()
+
+
+def stage_batches(inputs: StockInputs, pending: DataFrame, principal: str | None = PRINCIPAL,
+                  as_of: dt.datetime = AS_OF, dedup_latest: bool = False, only_keys: DataFrame | None = None) -> DataFrame:
+    """Fact-shaped rows of every pending (BATCH_ID, DATA_DATETIME) pair, with
+    their apply position ``_APPLY_ORDER`` and ``_DATA_DATETIME``.
+
+    The hourly load does not deduplicate; ``dedup_latest`` keeps only the latest
+    row per batch and key first. With ``only_keys`` other business keys are left
+    out before the lookups."""
+    gated = landed_rows(inputs, pending, as_of)
+    if only_keys is not None:
+        wanted = only_keys.select(*[F.col(name).alias(f"_K_{name}") for name in FEED_KEY])
+        gated = gated.join(wanted, [expr() == F.col(f"_K_{name}") for name, expr in FEED_KEY.items()], "left_semi")
     if dedup_latest:
         gated = latest_per_batch_key(gated)
     return stage_feed(gated, inputs, principal, as_of, keep=(ORDER, DATA_DATETIME))
@@ -193,6 +207,21 @@ CHANGES = T.StructType(
 )
 
 
+@dataclass
+class Backlog:
+    """Pending batches folded onto the stored fact, before anything is stored."""
+
+    pending: DataFrame
+    fold: BatchFold
+    started: dt.datetime
+
+    @property
+    def applied(self) -> DataFrame:
+        """The batches before the first one that fails to merge."""
+        failed = self.fold.failed_order
+        return self.pending if failed is None else self.pending.where(F.col("APPLY_ORDER") < failed)
+
+
 @dataclass
 class CatchUpReport:
     applied: int
@@ -367,23 +396,31 @@ class StockPipeline:
             raise RuntimeError("the fact was replaced while the catch-up ran; run it again")
         return report
 
-    def stage_catch_up(self, start_after: int | None = None) -> tuple[str, CatchUpReport]:
-        """Everything of :meth:`catch_up` up to its staged results; returns the run's name too."""
+    def fold_backlog(self, start_after: int | None = None) -> Backlog:
+        """The pending batches and what they change, with nothing stored yet."""
         self.finish_stopped_runs()
         started = now_utc()
         pending = self.pending(start_after).checkpoint(eager=True)
         staged = stage_batches(self.inputs, pending, self.principal, self.as_of).checkpoint(eager=True)
         fold = BatchFold(self.stored_for(staged), staged, STOCK_FACT, stop_at_conflict=True)
-        failed = fold.failed_order
-        applied = pending if failed is None else pending.where(F.col("APPLY_ORDER") < failed)
         assert_required(fold.staged, STOCK_FACT.required)
+        return Backlog(pending, fold, started)
+
+    def stage_backlog(self, backlog: Backlog) -> str:
+        """Stage the run that applies a backlog; returns its name for :meth:`finish`."""
         run = uuid.uuid4().hex
-        self._stage_fold(run, fold, audit_rows(applied, FACT_PROCESS, started, now_utc()))
+        self._stage_fold(run, backlog.fold, audit_rows(backlog.applied, FACT_PROCESS, backlog.started, now_utc()))
+        return run
+
+    def stage_catch_up(self, start_after: int | None = None) -> tuple[str, CatchUpReport]:
+        """Everything of :meth:`catch_up` up to its staged results; returns the run's name too."""
+        backlog = self.fold_backlog(start_after)
+        run = self.stage_backlog(backlog)
         failed_pair = None
-        if failed is not None:
-            r = pending.where(F.col("APPLY_ORDER") == failed).first()
+        if backlog.fold.failed_order is not None:
+            r = backlog.pending.where(F.col("APPLY_ORDER") == backlog.fold.failed_order).first()
             failed_pair = (r["BATCH_ID"], r["DATA_DATETIME"])
-        return run, CatchUpReport(applied.count(), failed_pair)
+        return run, CatchUpReport(backlog.applied.count(), failed_pair)
 
 
 # ---- lazy state shared by the reports ----------------------------------------------

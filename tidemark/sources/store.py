@@ -102,6 +102,11 @@ class VersionLog:
         self.spark = spark
         self.log = LogTable(spark, f"{path}/_versions", VERSIONS)
 
+    def last(self, cause: str) -> Version | None:
+        """The newest version that ``cause`` brought about."""
+        row = self.log.read().where(F.col("CAUSE") == cause).orderBy(F.col("VERSION").desc()).first()
+        return None if row is None else Version(row["VERSION"], row["PATH"], row["CAUSE"])
+
     def current(self) -> Version:
         row = self.log.read().orderBy(F.col("VERSION").desc(), F.col("PATH").desc()).first()
         return Version(0, None, None) if row is None else Version(row["VERSION"], row["PATH"], row["CAUSE"])
@@ -135,6 +140,10 @@ class FactStore:
         self._scan: DataFrame | None = None
         self._own_writes: set[str] = set()
 
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
     @property
     def part_col(self) -> str:
         return self.spec.partition_col
@@ -156,7 +165,7 @@ class FactStore:
 
     def _folder(self, write: str, day: dt.date | None) -> str:
         value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-        return f"{self.path}/data/WRITE_ID={write}/{self.part_col}={value}"
+        return f"{self.data_path}/WRITE_ID={write}/{self.part_col}={value}"
 
     def folders(self, version: Version | None = None) -> set[tuple[str, dt.date | None]]:
         """Write and day of each folder of a version; at most one per day of the calendar."""
@@ -171,7 +180,7 @@ class FactStore:
         paths = sorted(self._folder(*folder) for folder in self.folders(version))
         if not paths:
             return self.spark.createDataFrame([], self._schema()).drop("WRITE_ID")
-        reader = self.spark.read.schema(self._schema()).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(self._schema()).option("basePath", self.data_path)
         return reader.parquet(*paths).drop("WRITE_ID")
 
     def read(self, with_partition: bool = False) -> DataFrame:
@@ -185,20 +194,21 @@ class FactStore:
         """Rows per day of ``count_by`` (DAY_DATE, ROW_COUNT), summed from the manifest alone."""
         return self.manifest().groupBy("DAY_DATE").agg(F.sum("ROW_COUNT").alias("ROW_COUNT")).where("ROW_COUNT > 0")
 
-    def days_of(self, keys: DataFrame) -> list[dt.date]:
+    def days_of(self, keys: DataFrame, version: Version | None = None) -> list[dt.date]:
         """The partition days that hold one of ``keys``, by a scan of the key columns alone."""
-        stored = self.read(with_partition=True).select(*self.spec.keys, self.part_col)
-        found = stored.join(keys, self.spec.keys, "left_semi").select(self.part_col).distinct()
-        return [row[0] for row in found.collect()]
+        rows = self.read_version(version) if version else self.read(with_partition=True)
+        found = rows.select(*self.spec.keys, self.part_col).join(keys, self.spec.keys, "left_semi")
+        return [row[0] for row in found.select(self.part_col).distinct().collect()]
 
-    def of_days(self, days: list[dt.date]) -> DataFrame:
+    def of_days(self, days: list[dt.date], version: Version | None = None) -> DataFrame:
         """The stored rows of some partition days; other folders are not read."""
-        return self.read(with_partition=True).where(F.col(self.part_col).isin(days)).select(*self.spec.names)
+        rows = self.read_version(version) if version else self.read(with_partition=True)
+        return rows.where(F.col(self.part_col).isin(days)).select(*self.spec.names)
 
-    def holding(self, keys: DataFrame) -> DataFrame:
+    def holding(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """All rows of the days that hold one of ``keys``, so a merge reads the
         other columns only where it can change something."""
-        return self.of_days(self.days_of(keys))
+        return self.of_days(self.days_of(keys, version), version)
 
     def refresh(self) -> None:
         """Forget the reused scan, so the next read looks for a newer version."""
@@ -211,7 +221,7 @@ class FactStore:
         in ``days`` without rows disappears; other days keep their folders.
         """
         write = uuid.uuid4().hex[:12]
-        path = f"{self.path}/data/WRITE_ID={write}"
+        path = f"{self.data_path}/WRITE_ID={write}"
         write_partitioned(self.with_partition(df), path, self.part_col)
         self._own_writes.add(write)
         written = self.spark.read.schema(T.StructType([f for f in self._schema() if f.name != "WRITE_ID"])).parquet(path)
