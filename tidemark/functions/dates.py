@@ -107,3 +107,16 @@ def load_clock(as_of: dt.datetime | None = None) -> Column:
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return datetime_literal(as_of)
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zoneless time, in any session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    seconds = F.datediff(c, F.lit("1970-01-01")).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def micros_to_wall_clock(c: Column) -> Column:
+    """The zoneless time that lies the given microseconds after 1970-01-01 00:00:00."""
+    seconds = (c.cast("decimal(20, 0)") / 1_000_000).cast("decimal(18, 6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -439,18 +439,16 @@ def catch_up_state(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
     return catch_up_fold(base, staged)
 
 
+CATCH_UP_INPUTS = ("stock_feed", "stock_legacy", "process_log", "process_deps", "item_dim", "site_dim", "calendar_dim",
+                   "clock_dim", "status_rank")
 _FOLDS: dict[tuple, BatchFold | DataFrame] = {}
 
 
 def _input_state(spark: SparkSession, root: str) -> tuple:
-    """Names, sizes and times of the files that the catch-up reads."""
-    files = None
-    for name in ("stock_feed", "stock_legacy", "process_log", "process_deps", "item_dim", "site_dim"):
-        own = spark.read.parquet(f"{root}/{name}.parquet").select(
-            F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("FILE")
-        )
-        files = own if files is None else files.union(own)
-    return tuple(files.distinct().agg(F.count("*"), F.bit_xor("FILE")).first())
+    """Names, sizes and times of the input files, from their listing alone."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in CATCH_UP_INPUTS]
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("FILE"))
+    return tuple(files.agg(F.count("*"), F.bit_xor("FILE")).first())
 
 
 def shared_catch_up(spark: SparkSession, root: str, cut_after_batch: int | None = None) -> BatchFold:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.dates import micros_to_wall_clock, wall_clock_micros
 from tidemark.functions.keys import pad_key
 from tidemark.operators.filters import accepted_flag
 from tidemark.sources.store import KeyedTable, Workspace
@@ -59,8 +60,7 @@ def late_groups(groups: DataFrame) -> DataFrame:
     """Groups whose batch id is below the greatest id of groups that arrived
     strictly earlier. The input has one row per landed batch group, so the
     ordered window runs over batch metadata, not feed rows."""
-    micros = F.unix_micros(F.col("ARRIVED").cast("timestamp"))
-    w = Window.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    w = Window.orderBy(wall_clock_micros("ARRIVED")).rangeBetween(Window.unboundedPreceding, -1)
     flagged = groups.withColumn("MAX_EARLIER_BATCH", F.max("BATCH_ID").over(w))
     return flagged.where(F.col("BATCH_ID") < F.col("MAX_EARLIER_BATCH")).select(
         "BATCH_ID", "SOURCE_FILEDATE", "ARRIVED", "MAX_EARLIER_BATCH"
@@ -98,18 +98,18 @@ def stream_late_batches(spark: SparkSession, root: str, restarts: int = 1) -> Da
 def windowed_updates(stream: DataFrame, watermark: str = "2 hours", window: str = "1 hour") -> DataFrame:
     """Accepted updates per event-time hour; rows later than the watermark drop.
 
-    Watermarks need a zoned timestamp, so the wall-clock UPDATETIME is read in
-    the session time zone and the window bounds are turned back into wall clock.
+    Watermarks need a zoned timestamp, so the wall-clock UPDATETIME is taken as
+    UTC, whatever the session's time zone, and the window bounds are turned back.
     """
     return (
         stream.where(accepted_flag())
-        .withColumn("_event", F.col("UPDATETIME").cast("timestamp"))
+        .withColumn("_event", F.timestamp_micros(wall_clock_micros("UPDATETIME")))
         .withWatermark("_event", watermark)
         .groupBy(F.window("_event", window).alias("_w"))
         .agg(F.count(F.lit(1)).alias("UPDATES"), F.approx_count_distinct(pad_key("DC_IDENTIFIER")).alias("SITES"))
         .select(
-            F.col("_w.start").cast("timestamp_ntz").alias("WINDOW_START"),
-            F.col("_w.end").cast("timestamp_ntz").alias("WINDOW_END"),
+            micros_to_wall_clock(F.unix_micros("_w.start")).alias("WINDOW_START"),
+            micros_to_wall_clock(F.unix_micros("_w.end")).alias("WINDOW_END"),
             "UPDATES",
             "SITES",
         )
