@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.contamination import find_items
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicate_classes
-from tidemark.llm.quality import apply_quality_rules, word_array
+from tidemark.llm.quality import good_documents, word_array
 from tidemark.llm.staging import stage
 from tidemark.llm.token_files import tokenized
 
@@ -24,7 +24,7 @@ def _matching(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return _matching(docs, apply_quality_rules(docs).filter("kept"))
+    return good_documents(docs)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import re
 
-from tidemark.llm.quality import apply_quality_rules
+from tidemark.llm.quality import apply_quality_rules, good_documents
 
 BLANK = "\x20\x09\x0a\x0b\x0c\x0d"
 
@@ -67,3 +67,12 @@ def test_repeated_lines_are_measured_against_all_lines(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert apply_quality_rules(docs).count() == 0
+
+
+def test_each_row_has_its_own_verdict(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(None, good, "en", "s", "x"), (None, "short", "en", "s", "x"), (1, good, None, None, "y"), (1, "a a a " * 40, None, None, "y"), (2, None, "en", "s", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words string")
+    kept = good_documents(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2]], key=str)

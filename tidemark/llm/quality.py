@@ -105,6 +105,20 @@ def group_limits(measured: DataFrame, min_group: int = 200, spread: float = 4.0)
     return joined.select(F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source"), *limits)
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """Add the measures, what they share of the text, and whether the base rule fails."""
+    measured = text_measures(docs)
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return measured.withColumn("base_failed", base_failed).withColumns(_shares())
+
+
+def _judged(measured: DataFrame, limits: DataFrame) -> DataFrame:
+    within = [F.col(name) <= F.col(f"{name}_max") for name in _shares()] + [F.col("word_length") >= F.col("word_length_min")]
+    same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    verdict = ~F.col("base_failed") & F.coalesce(reduce(Column.__and__, within), F.lit(True))
+    return measured.join(limits, same_group, "left").withColumn("kept", verdict)
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
@@ -114,18 +128,25 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     source; null is a language or source like any other. Returns one row per
     input row, repeated rows included.
     """
-    measured = text_measures(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stage(measured.withColumn("base_failed", base_failed).withColumns(_shares()), "quality-measures")
+    measured = stage(_measured(docs.select("doc_id", "lang", "source", "text")).drop("text"), "quality-measures")
     limits = stage(group_limits(measured.filter(~F.col("base_failed"))), "quality-limits")
-    within = [F.col(name) <= F.col(f"{name}_max") for name in _shares()] + [F.col("word_length") >= F.col("word_length_min")]
-    same_group = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    verdict = ~F.col("base_failed") & F.coalesce(reduce(Column.__and__, within), F.lit(True))
-    return measured.join(limits, same_group, "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", verdict.alias("kept")
+    return _judged(measured, limits).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows that :func:`apply_quality_rules` keeps, with all their columns.
+
+    The measured rows are written once as they are. So no text is shuffled to meet
+    its verdict, and each row has its own, whatever its doc_id.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "lang", "source", "text")
+    measured = stage(_measured(rows).drop("text"), "quality-measures")
+    limits = stage(group_limits(measured.filter(~F.col("base_failed"))), "quality-limits")
+    return _judged(measured, limits).filter("kept").select("_row.*")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures and verdict for every document."""
     return apply_quality_rules(spark.read.parquet(f"{sf_dir}/documents.parquet"))
