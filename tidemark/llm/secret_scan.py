@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from hashlib import sha256
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,12 +30,13 @@ OPAQUE = re.compile(
 #: Parts of a credential that are too common to report alone: kind -> role and pattern.
 PARTS = {
     "user": ("identifier", re.compile(r"(?<![A-Za-z0-9])(?:user(?:name)?|login|client_?id|account)\x20*[:=]\x20*[^\s,;\"']{3,}", re.I | re.A)),
+    "endpoint": ("endpoint", re.compile(r"(?:https?|ftp|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>;]{3,}")),
     "opaque": ("secret", OPAQUE),
-    "endpoint": ("endpoint", re.compile(r"(?:https?|ftp|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]{3,}")),
 }
 PART_HINTS = {"user": ("user", "login", "client", "account"), "endpoint": ("://",), "opaque": ()}
-#: Roles that the strong kinds play for the parts near them.
-ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"}
+#: Roles of all kinds, and the roles that complete a credential together.
+ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"} | {kind: role for kind, (role, _) in PARTS.items()}
+PARTNERS = {"identifier": ("secret",), "endpoint": ("secret",), "secret": ("identifier", "endpoint")}
 #: Code points between two parts of one credential, at most.
 SCOPE_CHARS = 300
 
@@ -66,42 +67,41 @@ def linked_parts(text: str, strong: list[Span]) -> list[Span]:
     """Weak parts that complete a credential within their scope.
 
     A part is reported if an identifier and a secret, or a secret and an
-    endpoint, lie in the same paragraph and at most SCOPE_CHARS apart. Both
-    sides are sorted by start, so that each part looks only at the nearest
-    partner on either side.
+    endpoint, lie in the same paragraph and at most SCOPE_CHARS apart. Parts that
+    overlap don't complete each other, and an opaque string inside an address is
+    a piece of that address. Spans of one kind never overlap, so they are sorted
+    by start and by end alike, and the nearest one on either side decides.
     """
     lowered = text.lower()
-    weak = []
-    for rank, (kind, (role, pattern)) in enumerate(PARTS.items(), start=len(STRONG_KINDS)):
-        if kind == "opaque" and not (strong or weak or "://" in text):
+    kinds = {kind: [span for span in strong if span.kind == kind] for kind in STRONG_KINDS}
+    for rank, (kind, (_, pattern)) in enumerate(PARTS.items(), start=len(STRONG_KINDS)):
+        kinds[kind] = []
+        if kind == "opaque" and not any(kinds.values()):
             continue
         if not PART_HINTS[kind] or any(hint in lowered for hint in PART_HINTS[kind]):
-            weak += [(Span(m.start(), rank, m.end(), kind), role) for m in pattern.finditer(text)]
-    if not weak:
-        return []
-    taken = [(span.start, span.end) for span in strong]
-    weak = [(s, role) for s, role in weak if not _overlaps(taken, s)]
-    by_role: dict[str, list[Span]] = {"identifier": [], "secret": [], "endpoint": []}
-    for span, role in [*weak, *((span, ROLES[span.kind]) for span in strong)]:
-        by_role[role].append(span)
-    for spans in by_role.values():
-        spans.sort()
-    partners = {"identifier": ("secret",), "endpoint": ("secret",), "secret": ("identifier", "endpoint")}
-    return sorted(s for s, role in weak if any(_near(text, by_role[other], s) for other in partners[role]))
+            found = (Span(m.start(), rank, m.end(), kind) for m in pattern.finditer(text))
+            whole = [kinds[name] for name in (*STRONG_KINDS, *(["endpoint"] if kind == "opaque" else []))]
+            kinds[kind] = [span for span in found if not any(_overlaps(spans, span) for spans in whole)]
+    return sorted(
+        span
+        for kind, (role, _) in PARTS.items()
+        for span in kinds[kind]
+        if any(_near(text, kinds[other], span) for other, its_role in ROLES.items() if its_role in PARTNERS[role])
+    )
 
 
-def _overlaps(taken: list[tuple[int, int]], span: Span) -> bool:
-    at = bisect_left(taken, (span.end, 0))
-    return any(start < span.end and span.start < end for start, end in taken[max(0, at - 3) : at])
+def _overlaps(spans: list[Span], span: Span) -> bool:
+    at = bisect_left(spans, span.end, key=attrgetter("start"))
+    return at > 0 and spans[at - 1].end > span.start
 
 
 def _near(text: str, others: list[Span], span: Span) -> bool:
-    at = bisect_left(others, span)
-    for other in others[max(0, at - 1) : at + 1]:
-        left, right = sorted((span, other))
-        if right.start - left.end <= SCOPE_CHARS and "\n\n" not in text[left.end : right.start]:
-            return True
-    return False
+    """Whether the closest of the others before or after a span is in its scope."""
+    before = bisect_right(others, span.start, key=attrgetter("end"))
+    after = bisect_left(others, span.end, key=attrgetter("start"))
+    gaps = [(other.end, span.start) for other in others[max(0, before - 1) : before]]
+    gaps += [(span.end, other.start) for other in others[after : after + 1]]
+    return any(end - start <= SCOPE_CHARS and "\n\n" not in text[start:end] for start, end in gaps)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
