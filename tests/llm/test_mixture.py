@@ -32,6 +32,21 @@ def test_length_counts_stay_within_what_there_is():
         assert (taken <= counts).all() and int((taken * lengths).sum()) == budget
 
 
+def test_a_budget_is_met_wherever_it_can_be():
+    draw = np.random.default_rng(4)
+    for _ in range(40):
+        lengths = np.unique(draw.integers(200, 9_000, 25))
+        counts = draw.integers(1, 3, len(lengths))
+        budget = int((lengths * counts).sum() * draw.uniform(0.1, 0.9))
+        reached = 1
+        for length, count in zip(lengths, counts):
+            for _ in range(count):
+                reached |= reached << int(length)
+        nearest = (reached & (1 << budget + 1) - 1).bit_length() - 1
+        taken = length_counts(lengths, counts, budget)
+        assert (taken <= counts).all() and int((taken * lengths).sum()) == nearest
+
+
 @pytest.fixture
 def docs(spark):
     rows = [(i, "a" if i % 3 else "b", i % 40) for i in range(900)] + [(2000 + i, None, 5) for i in range(10)] + [(3000 + i, "hot", 9) for i in range(2000)]

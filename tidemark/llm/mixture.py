@@ -20,6 +20,8 @@ SEED = 20_231
 #: Parts into which the documents of one source and length are dealt, so that
 #: no task ranks a common length alone.
 PARTS = 256
+#: Words of a source's budget that are left to the exact fill, tried in turn.
+ROOMS = (1 << 12, 1 << 15, 1 << 18)
 
 
 def source_targets(sizes: list[int], weights: Iterable[float], max_repeats: int = MAX_REPEATS) -> list[float]:
@@ -68,22 +70,29 @@ def fill_budget(lengths: np.ndarray, available: np.ndarray, budget: int) -> np.n
 
 
 def length_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Documents to take of each length: the same share of all, and then an exact fill.
+    """Documents to take of each length: about the same share of all, and then an exact fill.
 
-    The share leaves at most one document of each length over. Those are taken
-    while they fit; the rest of the budget is a subset-sum problem over the
-    documents still free.
+    The share stops short of the budget by some room, which is a subset-sum
+    problem over the documents still free. If no exact fit is found there, more
+    room is left, up to the whole budget or the last of ROOMS.
     """
     total = int((lengths * counts).sum())
+    best = np.zeros(len(lengths), np.int64)
     if not total or budget <= 0:
-        return np.zeros(len(lengths), np.int64)
-    taken = np.array([int(n) * budget // total for n in counts], np.int64)
-    left = budget - int((taken * lengths).sum())
-    for i in np.argsort(-((counts * (budget / total)) % 1), kind="stable"):
-        if 0 < lengths[i] <= left and taken[i] < counts[i]:
-            taken[i] += 1
-            left -= int(lengths[i])
-    return taken + fill_budget(lengths, counts - taken, left) if left else taken
+        return best
+    for room in ROOMS:
+        shared = max(0, budget - room)
+        taken = np.array([int(n) * shared // total for n in counts], np.int64)
+        left = budget - int((taken * lengths).sum())
+        for i in np.argsort(-((counts * (shared / total)) % 1), kind="stable"):
+            if 0 < lengths[i] <= left - room and taken[i] < counts[i]:
+                taken[i] += 1
+                left -= int(lengths[i])
+        taken += fill_budget(lengths, counts - taken, left)
+        best = max(best, taken, key=lambda chosen: int((chosen * lengths).sum()))
+        if int((best * lengths).sum()) == budget or not shared:
+            break
+    return best
 
 
 def _planner(targets: dict[str | None, float]) -> Callable[[pd.DataFrame], pd.DataFrame]:
