@@ -8,21 +8,28 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.idcoder import decode_blocks, encode_blocks
+from tidemark.llm.idcoder import Coded, decode_blocks, encode_blocks
 from tidemark.llm.staging import new_path
 
 END_ID = 1
 #: Ids after which a segment (one row of the files) ends, with the document that reaches it.
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 4_000_000
+#: Bytes of text that are split into words at once, with the text that reaches them.
+RUN_BYTES = 1 << 22
 #: Words whose ids a task remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 150_000
 
-SEGMENT = "part int, start long, n_ids long, doc_ids array<{id_type}>, lengths array<int>, sums array<long>, blocks array<binary>"
+SEGMENT = (
+    "part int, start long, n_ids long, doc_ids array<{id_type}>, lengths array<int>, "
+    "table_ids array<int>, table_counts array<int>, blocks array<binary>, sums array<long>"
+)
+SEGMENT_LISTS = ("doc_ids", "lengths", "table_ids", "table_counts", "blocks", "sums")
 
 
 class WordEncoder:
@@ -37,34 +44,33 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
+        """Remember nothing but the end of a text, which stands at place 0."""
         self.places: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int64)
-        self.bounds = np.zeros(1, np.int64)
+        self.ids = np.array([END_ID])
+        self.bounds = np.array([0, 1])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, each text's followed by END_ID, and each text's number of ids."""
+    def _places(self, words: list[str]) -> np.ndarray:
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for text in words for word in text}.difference(self.places))
+        new = [word for word in words if word not in self.places]
         if new:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.places.update(zip(new, range(len(self.places) + 1, len(self.places) + len(new) + 1)))
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in found])])
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int64)])
-        get = self.places.__getitem__
-        places = np.fromiter((i for text in words for i in (*map(get, text), -1)), np.int64)
-        ends = places < 0
-        places[ends] = 0
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, each text's followed by END_ID, and each text's number of ids."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ends = np.cumsum(words.value_lengths().to_numpy())
+        places = np.insert(self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()], ends, 0)
         starts = self.bounds[places]
-        sizes = np.where(ends, 1, self.bounds[places + 1] - starts)
+        sizes = self.bounds[places + 1] - starts
         after = np.cumsum(sizes)
-        at = np.arange(after[-1] if len(after) else 0) + np.repeat(starts - after + sizes, sizes)
-        closing = after[ends] - 1
-        at[closing] = 0
-        ids = self.ids[at] if len(self.ids) else np.zeros(len(at), np.int64)
-        ids[closing] = END_ID
-        return ids, np.diff(closing, prepend=-1)
+        ids = self.ids[np.arange(after[-1] if len(after) else 0) + np.repeat(starts - after + sizes, sizes)]
+        return ids, np.diff(after[ends + np.arange(len(ends))], prepend=0)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
@@ -86,27 +92,24 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
         def segment() -> pa.RecordBatch:
             row = np.concatenate(ids)
-            blocks, sums = encode_blocks(row)
-            keys = pa.concat_arrays(doc_ids)
+            coded = encode_blocks(row)
             columns = [pa.array([part], pa.int32()), pa.array([start]), pa.array([len(row)])]
-            lists = [keys, pa.array(np.concatenate(lengths), pa.int32()), pa.array(sums, pa.int64()), pa.array(blocks, pa.binary())]
+            lists = [pa.concat_arrays(doc_ids), pa.array(np.concatenate(lengths), pa.int32())]
+            lists += [pa.array(coded.ids, pa.int32()), pa.array(coded.counts, pa.int32())]
+            lists += [pa.array(coded.blocks, pa.binary()), pa.array(coded.sums, pa.int64())]
             columns += [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
-            return pa.RecordBatch.from_arrays(columns, ["part", "start", "n_ids", "doc_ids", "lengths", "sums", "blocks"])
+            return pa.RecordBatch.from_arrays(columns, ["part", "start", "n_ids", *SEGMENT_LISTS])
 
         for batch in batches:
             texts = batch.column("text")
-            first = 0
-            while first < len(texts):
-                run, chars = [], 0
-                while first + len(run) < len(texts) and chars < 1 << 19:
-                    run.append(texts[first + len(run)].as_py() or "")
-                    chars += len(run[-1])
-                found, sizes = encoder.encode(run)
-                doc_ids.append(batch.column("doc_id").slice(first, len(run)))
-                ids.append(found.astype(np.uint16))
+            runs = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // RUN_BYTES
+            firsts = np.flatnonzero(np.diff(runs, prepend=-1))
+            for first, last in zip(firsts.tolist(), [*firsts[1:].tolist(), len(texts)]):
+                found, sizes = encoder.encode(texts.slice(first, last - first))
+                doc_ids.append(batch.column("doc_id").slice(first, last - first))
+                ids.append(found.astype(np.int32))
                 lengths.append(sizes)
                 size += len(found)
-                first += len(run)
                 if size >= SEGMENT_IDS:
                     yield segment()
                     start += size
@@ -132,8 +135,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch.column(name)[i] for name in ("part", "start", "n_ids", "doc_ids", "lengths", "sums", "blocks")}
-                ids = decode_blocks(row["blocks"].as_py(), row["sums"].as_py(), row["n_ids"].as_py())
+                row = {name: batch.column(name)[i] for name in ("part", "start", "n_ids", *SEGMENT_LISTS)}
+                table = [row[name].values.to_numpy().astype(np.int64) for name in ("table_ids", "table_counts")]
+                ids = decode_blocks(Coded(*table, row["blocks"].as_py(), row["sums"].as_py()), row["n_ids"].as_py())
                 ends = np.cumsum(row["lengths"].values.to_numpy())
                 starts = np.concatenate([[0], ends[:-1]])
                 begin = offsets.value[row["part"].as_py()] + row["start"].as_py()
