@@ -23,7 +23,7 @@ SEGMENT_IDS = 4_000_000
 #: Bytes of text that are split into words at once, with the text that reaches them.
 RUN_BYTES = 1 << 22
 #: Words whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 500_000
 
 SEGMENT = (
     "part int, start long, n_ids long, doc_ids array<{id_type}>, lengths array<int>, "
