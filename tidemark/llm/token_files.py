@@ -19,11 +19,11 @@ from tidemark.llm.staging import new_path
 
 END_ID = 1
 #: Ids after which a segment (one row of the files) ends, with the document that reaches it.
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 2_000_000
 #: Bytes of text that are split into words at once, with the text that reaches them.
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 20
 #: Words whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 SEGMENT = (
     "part int, start long, n_ids long, doc_ids array<{id_type}>, lengths array<int>, "
