@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import find_items
@@ -13,13 +13,18 @@ from tidemark.llm.staging import stage
 from tidemark.llm.token_files import tokenized
 
 
-def _matching(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of docs whose doc_id is chosen, null included.
+def _by_content() -> Column:
+    """Tells rows apart by id and text, so that rows without an id don't share a verdict."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def _by_row() -> Column:
+    """Tells all rows of a stored table apart, exact repeats included."""
+    return F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
 
-    The choice grows with the documents, so it is merged at any size.
-    """
-    chosen = stage(chosen.select(F.col("doc_id").alias("_id")).distinct(), "chosen-documents")
-    return docs.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+
+def _keyed(docs: DataFrame, key: Column) -> DataFrame:
+    return docs.select(key.alias("doc_id"), *[name for name in docs.columns if name != "doc_id"])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,24 +33,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest doc_id of each near-duplicate class."""
-    return _matching(docs, near_duplicate_classes(docs).filter("doc_id <=> class_id"))
+    """Keep one row of each near-duplicate class, the one with the lowest doc_id.
+
+    Of repeated rows, and of similar texts without an id, one stays as well. Takes
+    a stored table, whose rows keep their numbers however often they are read.
+    """
+    classes = near_duplicate_classes(_keyed(docs.select("doc_id", "text"), _by_row()))
+    # The choice grows with the documents, so it is merged at any size.
+    chosen = stage(classes.filter("doc_id = class_id").select(F.col("doc_id").alias("_key")), "chosen-documents")
+    return docs.withColumn("_own", _by_row()).join(chosen.hint("merge"), F.col("_own") == F.col("_key"), "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = stage(find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "contaminated")
-    found = found.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = stage(find_items(_keyed(docs.select("doc_id", "text"), _by_content()), benchmark), "contaminated")
+    found = found.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_own", _by_content()).join(found, F.col("_own") == F.col("_key"), "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target."""
-    sized = docs.select("doc_id", "source", F.size(word_array(F.col("text"))).alias("size"))
-    copies = mix_sources(sized).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("copies"))
-    copies = stage(copies.filter("copies > 0"), "mix-copies")
-    taken = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    sized = docs.select(_by_content().alias("doc_id"), "source", F.size(word_array(F.col("text"))).alias("size"))
+    copies = mix_sources(sized).groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").cast("int").alias("_copies"))
+    copies = stage(copies.filter("_copies > 0"), "mix-copies")
+    taken = docs.withColumn("_own", _by_content()).join(copies.hint("merge"), F.col("_own") == F.col("_key"))
+    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(docs.columns)
 
 

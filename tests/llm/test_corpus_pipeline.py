@@ -27,3 +27,23 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark, tmp_path):
     assert 0 < len(set(kept[3])) <= 60 and max(kept[3].count(i) for i in clean) <= 3
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(row.doc_id for row in tokens) == kept[3]
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    item = prose("item", 30)
+    rows = [(i, prose(i), "s") for i in range(20)] + [(3, prose(3), "s")] * 2
+    rows += [(None, prose("a"), "s"), (None, prose("b"), "s"), (None, prose("b"), "s"), (None, f"{prose('c')} {item} {prose('d')}", "s"), (None, None, None), (None, "", "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    single = corpus_pipeline.keep_first_of_near_duplicates(spark, docs, str(tmp_path))
+    texts = [row.text or "" for row in single.collect()]
+    assert sorted(texts) == sorted({row[1] or "" for row in rows})
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert clean.count() == len(rows) - 1 and clean.filter("doc_id is null").count() == 5
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
