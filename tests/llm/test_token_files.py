@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm.idcoder import BLOCK_IDS, decode_blocks, encode_blocks
-from tidemark.llm.token_files import END_ID, WordEncoder, read_token_files, tokenized
+from tidemark.llm.token_files import END_ID, WordEncoder, read_token_files, tokenized, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [None, "", "  \n ", "Hello, world! it's  ÉCOLE\tcafé x y\x1cz　end 12 345", "<|endoftext|> as text", "word " * 30_000, "Σίσυφος ΟΔΟΣ", "same", "same", "a\r\nb c"]
@@ -76,3 +76,11 @@ def test_files_hold_all_documents_in_order(spark, monkeypatch):
             assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), crc32(ids.tobytes()))
         start += row.n_tokens
     assert tokenized(docs.limit(0)).count() == 0
+
+
+def test_ids_are_read_back(spark, tmp_path):
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string").repartition(3)
+    write_token_files(docs, f"{tmp_path}/ids", FILE)
+    whole = Tokenizer.from_file(FILE)
+    got = {row.doc_id: row.ids for row in read_token_files(spark, f"{tmp_path}/ids").collect()}
+    assert got == {i: whole.encode(text or "", add_special_tokens=False).ids + [END_ID] for i, text in enumerate(TEXTS)}

@@ -46,7 +46,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE to the powers 0, 1, ... (modulo 2**64), and their inverses."""
-    return _powers(1 << max(21, int(size).bit_length()))
+    return _powers(1 << max(19, int(size).bit_length()))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

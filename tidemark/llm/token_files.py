@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -121,8 +121,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     ordered.mapInArrow(encode, SEGMENT.format(id_type=id_field.dataType.simpleString())).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Decode token files: doc_id, start (ids of all documents before it) and ids, one row per document.
+def _read(spark: SparkSession, path: str, finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+    """Decode token files and finish each batch of documents in the same task.
 
     Only the number of ids in each written partition reaches the driver.
     """
@@ -148,11 +148,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     part = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[starts[first] : ends[last - 1]], pa.int32()))
                     yield pa.RecordBatch.from_arrays([keys.slice(first, last - first), pa.array(begin + starts[first:last]), part], ["doc_id", "start", "ids"])
 
-    return segments.mapInArrow(decode, f"doc_id {id_type}, start long, ids array<int>")
+    return segments.mapInArrow(lambda batches: finish(decode(batches)), f"doc_id {id_type}, start long, {columns}")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Decode token files: doc_id, start (ids of all documents before it) and ids, one row per document."""
+    return _read(spark, path, lambda batches: batches, "ids array<int>")
+
 
+def read_id_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Decode token files, and return each document's doc_id, start, n_tokens and ids_crc32.
 
-def id_digests(tokens: DataFrame) -> DataFrame:
-    """Length and CRC-32 of each document's ids as little-endian unsigned 32-bit integers."""
+    The last is the CRC-32 of its ids as little-endian unsigned 32-bit integers.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,15 +172,14 @@ def id_digests(tokens: DataFrame) -> DataFrame:
                 ["doc_id", "start", "n_tokens", "ids_crc32"],
             )
 
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(digest, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
+    return _read(spark, path, digest, "n_tokens long, ids_crc32 long")
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Write token files of the documents to the shared folder and digest what is read back."""
     path = new_path(docs.sparkSession, "token-files")
     write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return id_digests(read_token_files(docs.sparkSession, path))
+    return read_id_digests(docs.sparkSession, path)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
