@@ -2,16 +2,18 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.backlog import order_backlog
 from tidemark.operators.sinks import RequiredColumnError
-from tidemark.plans.stock import FACT_PROCESS, StockPipeline, history_rows
+from tidemark.plans.stock import FACT_PROCESS, StockPipeline, history_rows, stage_batches
 from tidemark.schema import STOCK_FACT
-from tidemark.sources.tables import read_stock_inputs
+from tidemark.sources.tables import INPUT_SCHEMAS, read_stock_inputs
 from tidemark.streaming.upsert import resume_stream_upsert, run_stream_upsert
 
 
@@ -215,3 +217,20 @@ def test_stored_expiry_matches_the_filter(spark, small_dir, caught_up):
     stored = p.fact.read(with_partition=True)
     assert stored.where(F.col(STOCK_FACT.partition_col) <= F.lit(dt.date(2020, 3, 1))).count() == 0
     assert snapshot(stored) == expected
+
+
+def test_generated_code_of_conformed_rows_gets_compiled(spark, tmp_path, capsys):
+    """The JVM interprets generated methods above 8,000 bytes, which makes every row several times slower."""
+    for name, schema in INPUT_SCHEMAS.items():
+        spark.createDataFrame([(None,) * len(schema)], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    inputs = read_stock_inputs(spark, str(tmp_path))
+    batches = order_backlog(inputs.process_log.select("BATCH_ID", "DATA_DATETIME"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (history_rows(inputs), stage_batches(inputs, batches)):
+            rows.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
