@@ -17,7 +17,7 @@ from tidemark.functions import (
     time_key,
 )
 from tidemark.functions.casts import cast_fraction_to_long
-from tidemark.functions.dates import retention_cutoff
+from tidemark.functions.dates import compact_date, retention_cutoff
 from tidemark.functions.hashing import hash_hex
 
 
@@ -95,3 +95,17 @@ def test_hash_of_null(spark):
 def test_retention_cutoff():
     assert retention_cutoff(dt.datetime(2027, 1, 1)) == dt.date(2020, 1, 1)
     assert retention_cutoff(dt.datetime(2024, 2, 1)) == dt.date(2017, 1, 1)
+
+
+def test_compact_dates_are_the_calendar_dates(spark):
+    texts = [f"{y}{m:02}{d:02}" for y in ("0001", "1582", "1900", "2000", "2023", "2024", "9999") for m in range(14) for d in range(33)]
+    # Malformed texts, made up for the test.
+    texts += ["", "2023", "2023010", "202301011", "20230101\n", " 20230101", "2023-1-1", "+2023101", "\u0662\u0660230101", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "T string").select("T", compact_date("T").alias("D")).collect()
+    assert len(rows) == len(texts)
+    for text, day in rows:
+        try:
+            want = dt.date(int(text[:4]), int(text[4:6]), int(text[6:])) if text and text.isascii() and len(text) == 8 and text.isdigit() else None
+        except ValueError:
+            want = None
+        assert day == want, text

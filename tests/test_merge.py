@@ -133,6 +133,16 @@ def test_wide_rows_are_shuffled_once(spark):
     assert executed.count("Exchange hashpartitioning") == 1 and "Join" not in plan
 
 
+def test_with_many_staged_keys_all_rows_share_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.merge.KEY_BROADCAST_MAX_ROWS", 1)
+    base = table(spark, [("a", 0, "A0", -1, 100), ("b", 0, "B0", -1, 100), ("b", 0, "B0", -1, 100)])
+    fold = BatchFold(base, staged(spark, [("a", 1, "A1", 1, 201, 1), ("n", 2, "N2", 2, 202, 2)]), SPEC)
+    assert state(fold.fact) == [("a", 1, "A1", 1, 100), ("b", 0, "B0", -1, 100), ("b", 0, "B0", -1, 100), ("n", 2, "N2", 2, 202)]
+    assert {r.K for r in fold.touched.where("_CHANGED").collect()} == {"a", "n"}
+    plan = fold.fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_hot_inserted_key_with_many_copies(spark):
     # One new key carries a third of all staged rows (copies in its first batch).
     hot = [("hot", 1, "H1", 1, 201, 1)] * 300

@@ -69,6 +69,14 @@ def test_a_stopped_catch_up_gives_the_whole_fact(spark, small_dir):
     assert Counter(map(str, jobs.resume_after_stop(spark, small_dir).collect())) == Counter(map(str, want))
 
 
+def test_a_catch_up_with_many_keys_stores_the_same_fact(spark, small_dir, monkeypatch):
+    want = shared_catch_up(spark, small_dir).fact.select(*STOCK_FACT.names).collect()
+    for module in ("operators.merge", "plans.stock"):
+        monkeypatch.setattr(f"tidemark.{module}.KEY_BROADCAST_MAX_ROWS", 10)
+    got = jobs.caught_up(spark, small_dir, "many_keys").fact.read().collect()
+    assert Counter(map(str, got)) == Counter(map(str, want))
+
+
 def test_a_merge_reads_other_columns_only_of_matching_days(spark, small_dir):
     pipeline = jobs.caught_up(spark, small_dir, "narrow_scan")
     row = pipeline.fact.read().orderBy(*KEYS).limit(1).checkpoint()
