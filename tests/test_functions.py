@@ -17,7 +17,7 @@ from tidemark.functions import (
     time_key,
 )
 from tidemark.functions.casts import cast_fraction_to_long
-from tidemark.functions.dates import compact_date, retention_cutoff
+from tidemark.functions.dates import clock_seconds, compact_date, micros_to_wall_clock, retention_cutoff, second_of_day
 from tidemark.functions.hashing import hash_hex
 
 
@@ -64,6 +64,14 @@ def test_time_key(spark):
     assert [r[0] for r in df.select(time_key("v")).collect()] == ["12:00:00 AM", "12:05:09 PM"]
 
 
+def test_clock_seconds_undo_time_keys_and_take_no_other_text(spark):
+    at = micros_to_wall_clock(F.col("id") * 1_000_000)
+    day = spark.range(86_400).select("id", second_of_day(at).alias("S"), clock_seconds(time_key(at)).alias("C"))
+    assert day.where("S = id AND C = id").count() == 86_400
+    other = ["1:05:09 PM", "13:05:09 PM", "00:00:00 AM", "12:00:60 AM", "12:00:00 am", "12-00-00 AM", "12:00:00 AM ", "", None]
+    assert {r[0] for r in one_col(spark, other).select(clock_seconds("v")).collect()} == {None}
+
+
 def test_canonical_double_text(spark):
     df = one_col(spark, [0.0, 12.0, 1.5, None], "double")
     got = [r[0] for r in df.select(canonical_text("v", T.DoubleType())).collect()]

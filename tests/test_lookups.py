@@ -1,6 +1,6 @@
 import datetime as dt
 
-from tidemark.operators.lookups import lookup_item_version, lookup_site_version
+from tidemark.operators.lookups import lookup_item_version, lookup_site_version, lookup_time_keys
 
 DIM = "SITE_SK long, SITE_ID string, RECORD_EFF_START_DTTM timestamp_ntz, RECORD_EFF_END_DTTM timestamp_ntz"
 
@@ -18,3 +18,13 @@ def test_inclusive_bounds_miss_and_overlap(spark):
     items = dim.withColumnRenamed("SITE_SK", "ITEM_SK").withColumnRenamed("SITE_ID", "ITEM_ID")
     missing = lookup_item_version(rows.where("K = '0009'"), items, "K", "TS").first().ITEM_SK
     assert missing is None
+
+
+def test_clock_rows_are_found_by_the_datetime_itself(spark):
+    clock = spark.createDataFrame(
+        [(1, "12:00:00 AM"), (2, "01:05:09 PM"), (3, "01:05:09 PM"), (4, "1:05:10 PM"), (5, None)], "TIME_SK long, TIME_12 string")
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(1, 1, 1), None), (2, dt.datetime(2024, 1, 1, 13, 5, 9, 900000), dt.datetime(2024, 1, 1)),
+         (3, dt.datetime(2024, 1, 1, 13, 5, 10), None)], "ID int, A timestamp_ntz, B timestamp_ntz")
+    got = lookup_time_keys(rows, clock, {"A": "A_SK", "B": "B_SK"}).select("ID", "A_SK", "B_SK").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, None), (2, 2, 1), (2, 3, 1), (3, None, None)]
