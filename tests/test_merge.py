@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.merge import DATA_DATETIME, ORDER, BatchFold, MergeConflictError, merge_batch
-from tidemark.schema import Column, TableSpec
+from tidemark.schema import STOCK_FACT, Column, TableSpec
 
 # A three-column model of a fact: key, one tracked value, hash, batch and an
 # insert-only stamp.
@@ -50,6 +50,19 @@ def test_resend_keeps_batch_and_change_back_applies(spark):
     assert state(fold.fact) == [("a", 2, "B", 2, 100), ("b", 1, "A", 3, 100)]
 
 
+def test_keys_sort_by_numbers_first():
+    assert STOCK_FACT.keys[0] == "DISTRIBUTION_CENTER_ID"
+    assert STOCK_FACT.sort_keys == ["STOCK_SEQUENCE_NUM", "DISTRIBUTION_CENTER_ID", "ITEM_ID", "STOCK_STATUS"]
+
+
+def test_given_keys_are_those_of_the_applied_batches_after_a_conflict(spark):
+    base = table(spark, [("a", 0, "A0", -1, 100), ("b", 0, "B0", -1, 100)])
+    src = staged(spark, [("a", 1, "A1", 1, 201, 1), ("b", 1, "B1", 2, 202, 2), ("b", 2, "B2", 2, 202, 2)])
+    fold = BatchFold(base, src, SPEC, staged_keys=src.select("K").distinct())
+    assert fold.failed_order == 2
+    assert state(fold.fact) == [("a", 1, "A1", 1, 100), ("b", 0, "B0", -1, 100)]
+
+
 def test_equal_hash_changes_nothing(spark):
     base = table(spark, [("a", 5, "X", 7, 100)])
     fold = merge_batch(base, table(spark, [("a", 5, "X", 9, 300)]), SPEC)
